@@ -10,10 +10,21 @@ what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from loglens.operators.parsing import classify_lines, parsed_records
+from loglens.operators.joins import clean_lookup
+from loglens.operators.parsing import classify_lines, parsed_records, raw_split
+from loglens.operators.staging import staged_records, staging_quarantine as _staging_quarantine
+from loglens.plans import pipelines as P
 from loglens.plans import reports as R
-from loglens.sources import tables
+from loglens.plans import staging_reports as S
+from loglens.schema import (
+    RAW_FIELDS,
+    RECORD_COLUMNS,
+    RECORD_SCHEMA,
+)
+from loglens.session import new_database, new_path
+from loglens.sources import sinks, tables
 
 
 def records(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -135,3 +146,118 @@ def size_class_contiguous(spark: SparkSession, base: str) -> DataFrame:
 
 def log_validation(spark: SparkSession, base: str) -> DataFrame:
     return records(spark, base)
+
+
+def raw_field_split(spark: SparkSession, base: str) -> DataFrame:
+    return raw_split(tables.log_lines(spark, base)).select("line_id", *RAW_FIELDS)
+
+
+def file_ingest_audit(spark: SparkSession, base: str) -> DataFrame:
+    return R.file_ingest_audit(classify_lines(tables.log_lines(spark, base)))
+
+
+def country_lookup_check(spark: SparkSession, base: str) -> DataFrame:
+    return clean_lookup(tables.country_names(spark, base), "country_code", "country_name")
+
+
+def lookup_misses(spark: SparkSession, base: str) -> DataFrame:
+    return P.lookup_misses(records(spark, base), tables.country_names(spark, base))
+
+
+def country_report(spark: SparkSession, base: str) -> DataFrame:
+    out = new_path(spark, "country_report")
+    return P.country_report(tables.log_lines(spark, base), out).result
+
+
+def country_name_report(spark: SparkSession, base: str) -> DataFrame:
+    out = new_path(spark, "country_name_report")
+    return P.country_name_report(records(spark, base), tables.country_names(spark, base), out).result
+
+
+def size_class_summary(spark: SparkSession, base: str) -> DataFrame:
+    table = f"{new_database(spark, 'loglens')}.size_class_summary"
+    return P.size_class_summary(records(spark, base), table).result
+
+
+def size_class_summary_raw(spark: SparkSession, base: str) -> DataFrame:
+    table = f"{new_database(spark, 'loglens')}.size_class_summary_raw"
+    return P.size_class_summary_raw(tables.log_lines(spark, base), table).result
+
+
+def daily_report(spark: SparkSession, base: str) -> DataFrame:
+    out = new_path(spark, "daily_report")
+    return P.daily_report(records(spark, base), out).result
+
+
+def daily_sorted_copy(spark: SparkSession, base: str) -> DataFrame:
+    """The daily report's date-sorted output, read back in its order."""
+    out = new_path(spark, "daily_report")
+    done = P.daily_report(records(spark, base), out)
+    back = sinks.read_json(spark, done.paths["sorted"], RECORD_SCHEMA)
+    return back.select(*RECORD_COLUMNS).orderBy("date", "line_id")
+
+
+_COUNT_SCHEMA = T.StructType(
+    [T.StructField("date", T.DateType()), T.StructField("total_downloads", T.LongType())]
+)
+
+
+def daily_report_rerun(spark: SparkSession, base: str) -> DataFrame:
+    """Two append-mode runs of the daily report; the count output after both."""
+    out = new_path(spark, "daily_report_rerun")
+    recs = records(spark, base)
+    P.daily_report(recs, out, mode="append")
+    done = P.daily_report(recs, out, mode="append")
+    return sinks.read_json(spark, done.paths["count"], _COUNT_SCHEMA)
+
+
+def daily_report_raw(spark: SparkSession, base: str) -> DataFrame:
+    out = new_path(spark, "daily_report_raw")
+    return P.daily_report_raw(tables.log_lines(spark, base), out).result
+
+
+def log_staging(spark: SparkSession, base: str) -> DataFrame:
+    out = new_path(spark, "log_staging")
+    return P.log_staging(tables.log_lines(spark, base), f"{out}/staging").result
+
+
+def log_table_load(spark: SparkSession, base: str) -> DataFrame:
+    table = f"{new_database(spark, 'loglens')}.downloads"
+    return P.load_log_table(records(spark, base), table).result
+
+
+def log_partitioned_export(spark: SparkSession, base: str) -> DataFrame:
+    out = new_path(spark, "log_export")
+    return P.export_partitioned(records(spark, base), out).result
+
+
+def sql_over_log(spark: SparkSession, base: str) -> DataFrame:
+    """The parsed log registered as the SQL view ``downloads``, selected whole."""
+    view = P.register_view(records(spark, base), "downloads")
+    return spark.sql(f"SELECT * FROM {view}")
+
+
+def staged(spark: SparkSession, base: str) -> DataFrame:
+    """Readable records of ``<base>/staging_lines.parquet``."""
+    return staged_records(tables.staging_lines(spark, base))
+
+
+def staged_daily_report(spark: SparkSession, base: str) -> DataFrame:
+    return S.staged_daily_report(staged(spark, base))
+
+
+def staged_daily_report_distinct(spark: SparkSession, base: str) -> DataFrame:
+    return S.staged_daily_report_distinct(staged(spark, base))
+
+
+def staging_dedup(spark: SparkSession, base: str) -> DataFrame:
+    out = new_path(spark, "staging_dedup")
+    return S.compact_staging(staged(spark, base), out)
+
+
+def staging_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    return _staging_quarantine(tables.staging_lines(spark, base))
+
+
+def staged_to_typed(spark: SparkSession, base: str) -> DataFrame:
+    return S.staged_to_typed(staged(spark, base))

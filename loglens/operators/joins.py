@@ -65,3 +65,12 @@ def lookup_join(
 def anti_lookup(facts: DataFrame, lookup: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Rows of ``facts`` whose key has no row in ``lookup``."""
     return facts.join(lookup, facts[left_key] == lookup[right_key], "left_anti")
+
+
+# DuckDB statement computing ``clean_lookup`` over the ``country_names`` table.
+COUNTRY_LOOKUP_CHECK_SQL = (
+    "SELECT trim(country_code, ' ' || chr(9)) AS country_code, count(*) AS row_count, "
+    "count(DISTINCT trim(country_name, ' ' || chr(9))) AS name_count, "
+    "min(trim(country_name, ' ' || chr(9))) AS chosen_name, "
+    "count(DISTINCT trim(country_name, ' ' || chr(9))) > 1 AS conflict FROM country_names GROUP BY 1"
+)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import text as tx
+from loglens.operators.fence import fence
 from loglens.schema import (
     FIELDS,
     HEADER_LINE,
@@ -102,18 +103,7 @@ def classify_lines(lines: DataFrame, header: str = HEADER_LINE) -> DataFrame:
         F.when(~F.col("_reason").isin(KIND_HEADER, KIND_BLANK), F.col("_reason")).alias("reason"),
         *FIELDS,
     )
-    return _fence(out)
-
-
-def _fence(df: DataFrame) -> DataFrame:
-    """Stop the optimizer from inlining the parse into later filters.
-
-    A filter on ``kind`` would otherwise be pushed below these projections
-    with every column reference replaced by its full defining expression,
-    re-running the regular expressions many times per line. Passing the row
-    through a one-element ``inline`` keeps each expression computed once.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return fence(out)
 
 
 def parsed_records(lines: DataFrame, extra: tuple[str, ...] = (), header: str = HEADER_LINE) -> DataFrame:
@@ -138,7 +128,12 @@ def quarantined_lines(lines: DataFrame, header: str = HEADER_LINE) -> DataFrame:
     )
 
 
-def raw_split(lines: DataFrame, header: str = HEADER_LINE, trim_last: bool = True) -> DataFrame:
+def raw_split(
+    lines: DataFrame,
+    header: str = HEADER_LINE,
+    trim_last: bool = True,
+    with_status: bool = False,
+) -> DataFrame:
     """The raw dialect: data lines split on every comma into ten text fields.
 
     Lines with a trailing carriage return lose it; header and empty lines are
@@ -149,19 +144,25 @@ def raw_split(lines: DataFrame, header: str = HEADER_LINE, trim_last: bool = Tru
     spaces and tabs when ``trim_last`` is set.
 
     Columns: the input columns other than ``value``, then ``RAW_FIELDS``.
+    With ``with_status`` short lines are kept too, with a boolean ``ok``
+    column that is false for them (and their fields null).
     """
     base_cols = [c for c in lines.columns if c != "value"]
     line = tx.strip_one_cr(F.col("value"))
     step = lines.select(*base_cols, line.alias("_line"))
     step = step.filter(~F.col("_line").contains(header) & (F.col("_line") != ""))
     step = step.select(*base_cols, tx.raw_fields(F.col("_line")).alias("_f"))
-    step = step.filter(F.size("_f") >= 10)
+    ok = F.size("_f") >= 10
+    if not with_status:
+        step = step.filter(ok)
     cols = []
     for i, name in enumerate(RAW_FIELDS):
-        c = F.col("_f")[i]
+        c = F.when(ok, F.col("_f")[i])
         if name == "ipId" and trim_last:
             c = tx.trim_blanks(c)
         cols.append(c.alias(name))
+    if with_status:
+        cols.append(ok.alias("ok"))
     return step.select(*base_cols, *cols)
 
 
@@ -229,3 +230,20 @@ PARSED_LOG_SQL_PREFIX = (
     "WHERE (CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(date AS DATE) END) IS NOT NULL "
     "AND (size IS NULL OR (CASE WHEN regexp_full_match(size, '-?[0-9]+') THEN try_cast(size AS BIGINT) END) IS NOT NULL)) "
 )
+
+# DuckDB statement prefix defining ``raw_log``: data lines split on every
+# comma (quotes kept, trailing empty fields dropped), at least ten fields,
+# with the raw field names; ``ipId`` trimmed of spaces and tabs and
+# ``ipId_exact`` as written.
+RAW_LOG_SQL_PREFIX = (
+    "WITH _rl AS (SELECT line_id, log_file, "
+    "CASE WHEN ends_with(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS line "
+    "FROM log_lines), "
+    "_rp AS (SELECT line_id, log_file, string_split(rtrim(line, ','), ',') AS p FROM _rl "
+    f"WHERE NOT contains(line, '{HEADER_LINE}') AND line <> ''), "
+    "raw_log AS (SELECT line_id, log_file, "
+    + ", ".join(f"p[{i + 1}] AS {name}" for i, name in enumerate(RAW_FIELDS[:9]))
+    + ", trim(p[10], ' ' || chr(9)) AS ipId, p[10] AS ipId_exact FROM _rp WHERE len(p) >= 10) "
+)
+
+RAW_FIELD_SPLIT_SQL = RAW_LOG_SQL_PREFIX + f"SELECT line_id, {', '.join(RAW_FIELDS)} FROM raw_log"

@@ -26,7 +26,7 @@ from loglens.operators.aggregates import (
     top_k_per_group,
 )
 from loglens.operators.parsing import PARSED_LOG_SQL_PREFIX as _P
-from loglens.schema import FIELDS, RECORD_COLUMNS
+from loglens.schema import FIELDS, HEADER_LINE, KIND_BLANK, KIND_HEADER, KIND_MALFORMED, KIND_VALID, RECORD_COLUMNS
 
 # Size classes with the original strict rule, in DuckDB.
 _CLASS_SQL = (
@@ -472,3 +472,30 @@ def sorted_by_date(records: DataFrame) -> DataFrame:
 
 
 DAILY_SORTED_COPY_SQL = _P + f"SELECT {', '.join(RECORD_COLUMNS)} FROM parsed_log ORDER BY date, line_id"
+
+
+def file_ingest_audit(classified: DataFrame) -> DataFrame:
+    """Per log file: header, blank, malformed and valid line counts.
+
+    ``classified`` is every log line with its ``kind``, as returned by
+    ``loglens.operators.parsing.classify_lines``.
+    """
+    kind = F.col("kind")
+    return classified.groupBy("log_file").agg(
+        F.count(F.lit(1)).alias("total_lines"),
+        F.count(F.when(kind == KIND_HEADER, 1)).alias("header_lines"),
+        F.count(F.when(kind == KIND_BLANK, 1)).alias("blank_lines"),
+        F.count(F.when(kind == KIND_MALFORMED, 1)).alias("malformed_lines"),
+        F.count(F.when(kind == KIND_VALID, 1)).alias("valid_lines"),
+        F.min("landed_at").alias("first_landed_at"),
+    )
+
+
+FILE_INGEST_AUDIT_SQL = _P + (
+    ", k AS (SELECT l.log_file, l.landed_at, CASE WHEN contains(l.line, '" + HEADER_LINE + "') THEN 'header' "
+    "WHEN l.line = '' THEN 'blank' WHEN p.line_id IS NOT NULL THEN 'valid' ELSE 'malformed' END AS kind "
+    "FROM _lines l LEFT JOIN parsed_log p ON l.line_id = p.line_id) "
+    "SELECT log_file, count(*) AS total_lines, count(*) FILTER (WHERE kind = 'header') AS header_lines, "
+    "count(*) FILTER (WHERE kind = 'blank') AS blank_lines, count(*) FILTER (WHERE kind = 'malformed') AS malformed_lines, "
+    "count(*) FILTER (WHERE kind = 'valid') AS valid_lines, min(landed_at) AS first_landed_at FROM k GROUP BY log_file"
+)
