@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from loglens.operators.joins import clean_lookup
 from loglens.operators.parsing import classify_lines, parsed_records, raw_split
 from loglens.operators.staging import staged_records, staging_quarantine as _staging_quarantine
+from loglens.plans import incremental as I
 from loglens.plans import pipelines as P
 from loglens.plans import reports as R
 from loglens.plans import staging_reports as S
@@ -261,3 +262,24 @@ def staging_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def staged_to_typed(spark: SparkSession, base: str) -> DataFrame:
     return S.staged_to_typed(staged(spark, base))
+
+
+def size_class_summary_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the log into the size-class summary one landing batch at a time."""
+    merged = I.size_class_merge(spark, new_database(spark, "loglens"), new_path(spark, "merge"))
+    merged.run(tables.log_lines(spark, base))
+    return merged.current()
+
+
+def daily_report_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the log into the per-date report one landing batch at a time."""
+    merged = I.daily_merge(spark, new_database(spark, "loglens"), new_path(spark, "merge"))
+    merged.run(tables.log_lines(spark, base))
+    return merged.current()
+
+
+def log_table_incremental_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load the log into the download table file batch by file batch."""
+    load = I.IncrementalLoad(spark, new_database(spark, "loglens"), "downloads", new_path(spark, "load"))
+    load.run(tables.log_lines(spark, base))
+    return load.current()

@@ -247,3 +247,6 @@ RAW_LOG_SQL_PREFIX = (
 )
 
 RAW_FIELD_SPLIT_SQL = RAW_LOG_SQL_PREFIX + f"SELECT line_id, {', '.join(RAW_FIELDS)} FROM raw_log"
+
+# DuckDB statement listing the valid records, as ``parsed_records`` does.
+LOG_VALIDATION_SQL = PARSED_LOG_SQL_PREFIX + f"SELECT {', '.join(RECORD_COLUMNS)} FROM parsed_log"
