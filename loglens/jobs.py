@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from loglens.operators.joins import clean_lookup
 from loglens.operators.parsing import classify_lines, parsed_records, raw_split
 from loglens.operators.staging import staged_records, staging_quarantine as _staging_quarantine
+from loglens.plans import approx as A
 from loglens.plans import incremental as I
 from loglens.plans import pipelines as P
 from loglens.plans import reports as R
@@ -26,6 +27,7 @@ from loglens.schema import (
 )
 from loglens.session import new_database, new_path
 from loglens.sources import sinks, tables
+from loglens.streaming import streams as ST
 
 
 def records(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -283,3 +285,53 @@ def log_table_incremental_load(spark: SparkSession, base: str) -> DataFrame:
     load = I.IncrementalLoad(spark, new_database(spark, "loglens"), "downloads", new_path(spark, "load"))
     load.run(tables.log_lines(spark, base))
     return load.current()
+
+
+def _stream(spark: SparkSession, base: str) -> DataFrame:
+    """The ``log_lines`` table of ``base`` read as a stream."""
+    return ST.line_stream(spark, base, glob=tables.table_path("", "log_lines").lstrip("/"))
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = new_path(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def streaming_country_counts(spark: SparkSession, base: str) -> DataFrame:
+    return ST.country_counts(_stream(spark, base), *_stream_dirs(spark, "stream_country_counts"))
+
+
+def streaming_daily_report(spark: SparkSession, base: str) -> DataFrame:
+    return ST.daily_report(_stream(spark, base), *_stream_dirs(spark, "stream_daily_report"))
+
+
+def streaming_size_class_summary(spark: SparkSession, base: str) -> DataFrame:
+    return ST.size_class_counts(_stream(spark, base), *_stream_dirs(spark, "stream_size_class"))
+
+
+def streaming_log_staging(spark: SparkSession, base: str) -> DataFrame:
+    return ST.stage_stream(_stream(spark, base), *_stream_dirs(spark, "stream_staging"))
+
+
+def streaming_distinct_downloads(spark: SparkSession, base: str) -> DataFrame:
+    return ST.distinct_downloads(_stream(spark, base), *_stream_dirs(spark, "stream_distinct"))
+
+
+def streaming_hourly_windows(spark: SparkSession, base: str) -> DataFrame:
+    return ST.hourly_windows(_stream(spark, base), *_stream_dirs(spark, "stream_hourly"))
+
+
+def approx_daily_unique_clients(spark: SparkSession, base: str) -> DataFrame:
+    return A.approx_daily_unique_clients(records(spark, base))
+
+
+def approx_size_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return A.approx_size_quantiles(records(spark, base))
+
+
+def approx_top_packages(spark: SparkSession, base: str) -> DataFrame:
+    return A.approx_top_packages(records(spark, base))
+
+
+def approx_package_reach(spark: SparkSession, base: str) -> DataFrame:
+    return A.approx_package_reach(records(spark, base))
