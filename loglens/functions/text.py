@@ -33,21 +33,36 @@ def strip_one_cr(c: Column) -> Column:
     return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
-def quoted_fields(line: Column) -> tuple[Column, Column]:
-    """Split ``line`` on commas outside double quotes.
-
-    Returns ``(ok, fields)``: ``ok`` is true when the line is exactly ten
-    well-formed fields, and ``fields`` is then the array of the ten field
-    texts with their quotes still on.
+def quoted_fields_steps(line: Column, wanted: Column) -> list[Column]:
+    """First step of a quote-aware split of ``line`` (where ``wanted``):
+    the line rewritten with the ten fields joined by a separator, computed
+    once. Feed the result to ``quoted_fields_result`` in the next projection.
     """
     replacement = _SEP.join(f"${i}" for i in range(1, 11))
     has_sep = F.instr(line, _SEP) > 0
-    replaced = F.regexp_replace(line, TEN_FIELDS_PATTERN, replacement)
-    ok = F.when(has_sep, line.rlike(TEN_FIELDS_PATTERN)).otherwise(F.instr(replaced, _SEP) > 0)
+    return [
+        line.alias("_line"),
+        has_sep.alias("_has_sep"),
+        F.when(wanted & ~has_sep, F.regexp_replace(line, TEN_FIELDS_PATTERN, replacement)).alias("_joined"),
+        wanted.alias("_wanted"),
+    ]
+
+
+def quoted_fields_result() -> tuple[Column, Column]:
+    """Second step of the quote-aware split: ``(ok, fields)`` where ``ok``
+    is true when the line is exactly ten well-formed fields (fields either
+    fully enclosed in double quotes or bare text with no comma or quote) and
+    ``fields`` the array of the ten field texts, quotes still on.
+
+    Lines that already contain the separator take a slower per-group
+    extraction instead.
+    """
+    line, has_sep, joined, wanted = F.col("_line"), F.col("_has_sep"), F.col("_joined"), F.col("_wanted")
+    ok = wanted & F.when(has_sep, line.rlike(TEN_FIELDS_PATTERN)).otherwise(F.instr(joined, _SEP) > 0)
     fields = F.when(
         has_sep,
         F.array(*[F.regexp_extract(line, TEN_FIELDS_PATTERN, i) for i in range(1, 11)]),
-    ).otherwise(F.split(replaced, _SEP, -1))
+    ).otherwise(F.split(joined, _SEP, -1))
     return ok, fields
 
 
@@ -64,17 +79,22 @@ def unquote(field: Column) -> Column:
 
 
 def field_value(field: Column, trim: bool = False) -> Column:
-    """Typed value of one field: enclosing quotes removed, a bare ``NA`` or an
-    empty bare field becomes null, a quoted ``"NA"`` stays the text ``NA``.
+    """Typed value of one well-formed field: enclosing quotes removed, a bare
+    ``NA`` or an empty bare field becomes null, a quoted ``"NA"`` stays the
+    text ``NA``.
 
     With ``trim`` the text is also trimmed of spaces and tabs (before the
     ``NA`` test for bare fields).
     """
-    text = unquote(field)
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    bare = F.btrim(field, F.lit(BLANKS)) if trim else field
     if trim:
-        text = F.btrim(text, F.lit(BLANKS))
-    missing = ~is_quoted(field) & ((text == "NA") | (text == ""))
-    return F.when(missing, F.lit(None).cast("string")).otherwise(text)
+        inner = F.btrim(inner, F.lit(BLANKS))
+    return (
+        F.when(is_quoted(field), inner)
+        .when((bare == "NA") | (bare == ""), F.lit(None).cast("string"))
+        .otherwise(bare)
+    )
 
 
 def parse_date(text: Column) -> Column:

@@ -51,34 +51,35 @@ def classify_lines(lines: DataFrame, header: str = HEADER_LINE) -> DataFrame:
     a ``reason``.
 
     Adds columns ``kind``, ``reason`` and the typed fields in ``FIELDS``.
+
+    Each step is its own projection so that every expensive expression (the
+    line regular expression, splits, casts) runs once per line.
     """
     if not header:
         raise ValueError("header text must not be empty")
-    base_cols = [c for c in lines.columns if c not in FIELDS + ("kind", "reason")]
+    base = [c for c in lines.columns if c not in FIELDS + ("kind", "reason")]
     line = tx.strip_one_cr(F.col("value"))
-    step = lines.select(*base_cols, line.alias("_line"))
-    ok, fields = tx.quoted_fields(F.col("_line"))
-    is_header = F.col("_line").contains(header)
-    is_blank = F.col("_line") == ""
+    step = lines.select(*base, line.alias("_line"))
+    pre = (
+        F.when(F.col("_line").contains(header), F.lit(KIND_HEADER))
+        .when(F.col("_line") == "", F.lit(KIND_BLANK))
+    )
+    step = step.select(*base, "_line", pre.alias("_pre"))
+    step = step.select(*base, "_pre", *tx.quoted_fields_steps(F.col("_line"), F.col("_pre").isNull()))
+    ok, fields = tx.quoted_fields_result()
     step = step.select(
-        *base_cols,
-        F.when(is_header, F.lit(KIND_HEADER))
-        .when(is_blank, F.lit(KIND_BLANK))
-        .when(ok, F.lit(None).cast("string"))
-        .otherwise(F.lit(REASON_FIELDS))
-        .alias("_pre"),
-        F.when(~is_header & ~is_blank & ok, fields).alias("_f"),
+        *base,
+        F.coalesce(F.col("_pre"), F.when(~ok, F.lit(REASON_FIELDS))).alias("_pre"),
+        F.when(ok, fields).alias("_f"),
     )
-    # Each step is its own projection so every expensive expression (regex,
-    # split, cast) is evaluated once per line and the generated code stays small.
     f = F.col("_f")
     step = step.select(
-        *base_cols,
+        *base,
         "_pre",
         *[tx.field_value(f[i], trim=(name == "ip_id")).alias(name) for i, name in enumerate(FIELDS)],
     )
     step = step.select(
-        *base_cols,
+        *base,
         "_pre",
         F.col("size").alias("_size_text"),
         tx.parse_date(F.col("date")).alias("date"),
@@ -91,14 +92,14 @@ def classify_lines(lines: DataFrame, header: str = HEADER_LINE) -> DataFrame:
         .when(F.col("date").isNull(), F.lit(REASON_DATE))
         .when(F.col("_size_text").isNotNull() & F.col("size").isNull(), F.lit(REASON_SIZE))
     )
-    step = step.select(*base_cols, *FIELDS, reason.alias("_reason"))
+    step = step.select(*base, *FIELDS, reason.alias("_reason"))
     kind = (
         F.when(F.col("_reason").isNull(), F.lit(KIND_VALID))
         .when(F.col("_reason").isin(KIND_HEADER, KIND_BLANK), F.col("_reason"))
         .otherwise(F.lit(KIND_MALFORMED))
     )
     out = step.select(
-        *base_cols,
+        *base,
         kind.alias("kind"),
         F.when(~F.col("_reason").isin(KIND_HEADER, KIND_BLANK), F.col("_reason")).alias("reason"),
         *FIELDS,

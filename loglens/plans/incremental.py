@@ -262,7 +262,7 @@ def daily_merge(spark: SparkSession, database: str, work_root: str, name: str =
             "total_downloads",
             "min_size",
             "max_size",
-            (F.col("sum_size") / F.col("n_sizes")).cast("double").alias("avg_size"),
+            (F.col("sum_size").cast("double") / F.col("n_sizes")).alias("avg_size"),
         )
 
     return MergedReport(spark, database, name, ("date",), _DAILY_STATE, delta, combine, finish, work_root)
