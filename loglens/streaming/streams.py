@@ -217,8 +217,10 @@ def hourly_windows(stream: DataFrame, out_dir: str, checkpoint: str, lateness: s
 
     Event time is the record's date and time. An hour is closed, and written,
     once the watermark (latest event time seen minus ``lateness``) passes its
-    end; records arriving after their hour closed are dropped. Hours still
-    open when the input ends stay unwritten until later input closes them.
+    end. A record within the allowance is always counted; one arriving after
+    its hour was closed is dropped (Spark keeps the late row only while the
+    hour's state still exists). Hours still open when the input ends stay
+    unwritten until later input closes them.
     """
     spark = stream.sparkSession
     records = _valid(stream).filter(F.col("time").rlike("^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"))
