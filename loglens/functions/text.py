@@ -97,6 +97,30 @@ def field_value(field: Column, trim: bool = False) -> Column:
     )
 
 
+def field_value_sql(field: str, trim: bool = False) -> str:
+    """``field_value`` as SQL text, for a field given as SQL text.
+
+    Building the per-field rules as SQL text lets Spark parse them in one call
+    per column, which keeps plan construction cheap for wide parses.
+    """
+    inner = f"substr({field}, 2, length({field}) - 2)"
+    bare = field
+    if trim:
+        inner = f"btrim({inner}, ' \\t')"
+        bare = f"btrim({field}, ' \\t')"
+    return f"CASE WHEN startswith({field}, '\"') THEN {inner} WHEN {bare} IN ('NA', '') THEN NULL ELSE {bare} END"
+
+
+def parse_date_sql(text: str) -> str:
+    """``parse_date`` as SQL text."""
+    return f"CASE WHEN {text} RLIKE '{_DATE_TEXT}' THEN try_cast({text} AS DATE) END"
+
+
+def parse_whole_number_sql(text: str) -> str:
+    """``parse_whole_number`` as SQL text."""
+    return f"CASE WHEN {text} RLIKE '{_WHOLE_NUMBER}' THEN try_cast({text} AS BIGINT) END"
+
+
 def parse_date(text: Column) -> Column:
     """``yyyy-mm-dd`` text to DATE; null when the text is not a valid date."""
     return F.when(text.rlike(_DATE_TEXT), text.try_cast("date"))

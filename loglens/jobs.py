@@ -335,3 +335,28 @@ def approx_top_packages(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_package_reach(spark: SparkSession, base: str) -> DataFrame:
     return A.approx_package_reach(records(spark, base))
+
+
+def count_by_country(spark: SparkSession, base: str) -> DataFrame:
+    return R.count_by_country(records(spark, base))
+
+
+def count_by_country_class(spark: SparkSession, base: str) -> DataFrame:
+    """Downloads per country and size class, without saving a table."""
+    return R.size_class_summary(records(spark, base))
+
+
+def count_by_date(spark: SparkSession, base: str) -> DataFrame:
+    return R.count_by_date(records(spark, base))
+
+
+def min_size_by_date(spark: SparkSession, base: str) -> DataFrame:
+    return R.min_size_by_date(records(spark, base))
+
+
+def max_size_by_date(spark: SparkSession, base: str) -> DataFrame:
+    return R.max_size_by_date(records(spark, base))
+
+
+def avg_size_by_date(spark: SparkSession, base: str) -> DataFrame:
+    return R.avg_size_by_date(records(spark, base))

@@ -72,36 +72,31 @@ def classify_lines(lines: DataFrame, header: str = HEADER_LINE) -> DataFrame:
         F.coalesce(F.col("_pre"), F.when(~ok, F.lit(REASON_FIELDS))).alias("_pre"),
         F.when(ok, fields).alias("_f"),
     )
-    f = F.col("_f")
     step = step.select(
         *base,
         "_pre",
-        *[tx.field_value(f[i], trim=(name == "ip_id")).alias(name) for i, name in enumerate(FIELDS)],
+        *[F.expr(tx.field_value_sql(f"_f[{i}]", trim=(name == "ip_id"))).alias(name) for i, name in enumerate(FIELDS)],
     )
     step = step.select(
         *base,
         "_pre",
         F.col("size").alias("_size_text"),
-        tx.parse_date(F.col("date")).alias("date"),
-        tx.parse_whole_number(F.col("size")).alias("size"),
+        F.expr(tx.parse_date_sql("date")).alias("date"),
+        F.expr(tx.parse_whole_number_sql("size")).alias("size"),
         *FIELDS[3:],
         "time",
     )
     reason = (
-        F.when(F.col("_pre").isNotNull(), F.col("_pre"))
-        .when(F.col("date").isNull(), F.lit(REASON_DATE))
-        .when(F.col("_size_text").isNotNull() & F.col("size").isNull(), F.lit(REASON_SIZE))
-    )
-    step = step.select(*base, *FIELDS, reason.alias("_reason"))
-    kind = (
-        F.when(F.col("_reason").isNull(), F.lit(KIND_VALID))
-        .when(F.col("_reason").isin(KIND_HEADER, KIND_BLANK), F.col("_reason"))
-        .otherwise(F.lit(KIND_MALFORMED))
+        "CASE WHEN _pre IS NOT NULL THEN _pre "
+        f"WHEN date IS NULL THEN '{REASON_DATE}' "
+        f"WHEN _size_text IS NOT NULL AND size IS NULL THEN '{REASON_SIZE}' END"
     )
+    step = step.select(*base, *FIELDS, F.expr(reason).alias("_reason"))
+    quiet = f"_reason IN ('{KIND_HEADER}', '{KIND_BLANK}')"
     out = step.select(
         *base,
-        kind.alias("kind"),
-        F.when(~F.col("_reason").isin(KIND_HEADER, KIND_BLANK), F.col("_reason")).alias("reason"),
+        F.expr(f"CASE WHEN _reason IS NULL THEN '{KIND_VALID}' WHEN {quiet} THEN _reason ELSE '{KIND_MALFORMED}' END").alias("kind"),
+        F.expr(f"CASE WHEN NOT {quiet} THEN _reason END").alias("reason"),
         *FIELDS,
     )
     return fence(out)

@@ -499,3 +499,45 @@ FILE_INGEST_AUDIT_SQL = _P + (
     "count(*) FILTER (WHERE kind = 'blank') AS blank_lines, count(*) FILTER (WHERE kind = 'malformed') AS malformed_lines, "
     "count(*) FILTER (WHERE kind = 'valid') AS valid_lines, min(landed_at) AS first_landed_at FROM k GROUP BY log_file"
 )
+
+
+def count_by_country(records: DataFrame) -> DataFrame:
+    """Downloads per country (null country its own row)."""
+    return count_by(records, "country")
+
+
+COUNT_BY_COUNTRY_SQL = _P + "SELECT country, count(*) AS total_downloads FROM parsed_log GROUP BY country"
+
+
+def count_by_date(records: DataFrame) -> DataFrame:
+    """Downloads per record date."""
+    return count_by(records, "date")
+
+
+COUNT_BY_DATE_SQL = _P + "SELECT date, count(*) AS total_downloads FROM parsed_log GROUP BY date"
+
+
+def min_size_by_date(records: DataFrame) -> DataFrame:
+    """Smallest non-null size per record date."""
+    return records.groupBy("date").agg(F.min("size").alias("min_size"))
+
+
+MIN_SIZE_BY_DATE_SQL = _P + "SELECT date, min(size) AS min_size FROM parsed_log GROUP BY date"
+
+
+def max_size_by_date(records: DataFrame) -> DataFrame:
+    """Largest non-null size per record date."""
+    return records.groupBy("date").agg(F.max("size").alias("max_size"))
+
+
+MAX_SIZE_BY_DATE_SQL = _P + "SELECT date, max(size) AS max_size FROM parsed_log GROUP BY date"
+
+
+def avg_size_by_date(records: DataFrame) -> DataFrame:
+    """Unrounded mean of the non-null sizes per record date."""
+    return records.groupBy("date").agg(F.avg("size").alias("avg_size"))
+
+
+AVG_SIZE_BY_DATE_SQL = _P + "SELECT date, avg(size) AS avg_size FROM parsed_log GROUP BY date"
+
+COUNT_BY_COUNTRY_CLASS_SQL = SIZE_CLASS_SUMMARY_SQL

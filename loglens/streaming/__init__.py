@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over log lines landing as files."""
