@@ -36,158 +36,196 @@ def records(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) -> Data
 
 
 def daily_unique_clients(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct clients (an ip_id within one date) and downloads per date."""
     return R.daily_unique_clients(records(spark, base))
 
 
 def country_daily_clients(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct clients and downloads per (date, country)."""
     return R.country_daily_clients(records(spark, base))
 
 
 def heavy_clients(spark: SparkSession, base: str) -> DataFrame:
+    """The ten busiest clients of each date, to spot mirrors and crawlers."""
     return R.heavy_clients(records(spark, base))
 
 
 def repeat_downloads(spark: SparkSession, base: str) -> DataFrame:
+    """Clients that fetched the same package version more than once on a date."""
     return R.repeat_downloads(records(spark, base))
 
 
 def package_country_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Per package: distinct countries, distinct client-days and downloads."""
     return R.package_country_reach(records(spark, base))
 
 
 def package_first_seen(spark: SparkSession, base: str) -> DataFrame:
+    """First and last download time of each package version."""
     return R.package_first_seen(records(spark, base))
 
 
 def null_field_counts(spark: SparkSession, base: str) -> DataFrame:
+    """How many parsed records have each field missing."""
     return R.null_field_counts(records(spark, base))
 
 
 def country_class_share(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each size class within each country's downloads."""
     return R.country_class_share(records(spark, base))
 
 
 def version_adoption(spark: SparkSession, base: str) -> DataFrame:
+    """Daily share of downloads made from each R version."""
     return R.version_adoption(records(spark, base))
 
 
 def size_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Downloads and bytes per date in powers-of-ten size buckets."""
     return R.size_histogram(records(spark, base))
 
 
 def count_by_package(spark: SparkSession, base: str) -> DataFrame:
+    """Downloads per package over the whole log."""
     return R.count_by_package(records(spark, base))
 
 
 def top_packages(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 most downloaded packages."""
     return R.top_packages(records(spark, base))
 
 
 def top_packages_per_country(spark: SparkSession, base: str) -> DataFrame:
+    """The three most downloaded packages of each country."""
     return R.top_packages_per_country(records(spark, base))
 
 
 def size_stats_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Count and min / max / mean / total size per country."""
     return R.size_stats_by_country(records(spark, base))
 
 
 def size_stats_by_package(spark: SparkSession, base: str) -> DataFrame:
+    """Count and min / max / mean size per package version."""
     return R.size_stats_by_package(records(spark, base))
 
 
 def country_daily_report(spark: SparkSession, base: str) -> DataFrame:
+    """The daily report split by country."""
     return R.country_daily_report(records(spark, base))
 
 
 def daily_class_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Downloads per date and size class (original strict rule)."""
     return R.daily_class_counts(records(spark, base))
 
 
 def platform_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Downloads per R version, architecture and operating system."""
     return R.platform_counts(records(spark, base))
 
 
 def hourly_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Downloads and bytes per date and hour of day."""
     return R.hourly_counts(records(spark, base))
 
 
 def daily_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes served and downloads per date, with the count of unknown sizes."""
     return R.daily_bytes(records(spark, base))
 
 
 def package_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Downloads and distinct clients per package per date."""
     return R.package_daily_counts(records(spark, base))
 
 
 def last_value_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Per country, the client number on its last line in log order."""
     return R.last_value_lookup(records(spark, base))
 
 
 def country_totals_with_last_client(spark: SparkSession, base: str) -> DataFrame:
+    """Per country, downloads and the client number of its last line."""
     return R.country_totals_with_last_client(records(spark, base))
 
 
 def duplicate_records(spark: SparkSession, base: str) -> DataFrame:
+    """Records occurring more than once, with their copy count."""
     return R.duplicate_records(records(spark, base))
 
 
 def late_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Records logged in a file dated after the download, with days late."""
     return R.late_lines(records(spark, base, extra=("log_file",)))
 
 
 def preview(spark: SparkSession, base: str) -> DataFrame:
+    """The first 20 records in log order."""
     return R.preview(records(spark, base))
 
 
 def earliest_n(spark: SparkSession, base: str) -> DataFrame:
+    """The first 50 records in date order."""
     return R.earliest_n(records(spark, base))
 
 
 def size_class_contiguous(spark: SparkSession, base: str) -> DataFrame:
+    """Size-class counts per country with half-open class bounds."""
     return R.size_class_summary(records(spark, base), contiguous=True)
 
 
 def log_validation(spark: SparkSession, base: str) -> DataFrame:
+    """The valid, typed download records of the log."""
     return records(spark, base)
 
 
 def raw_field_split(spark: SparkSession, base: str) -> DataFrame:
+    """Every data line split on every comma into ten text fields (raw dialect)."""
     return raw_split(tables.log_lines(spark, base)).select("line_id", *RAW_FIELDS)
 
 
 def file_ingest_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per log file: header, blank, malformed and valid line counts."""
     return R.file_ingest_audit(classify_lines(tables.log_lines(spark, base)))
 
 
 def country_lookup_check(spark: SparkSession, base: str) -> DataFrame:
+    """Per code of the name table: rows, distinct names, chosen name, conflict."""
     return clean_lookup(tables.country_names(spark, base), "country_code", "country_name")
 
 
 def lookup_misses(spark: SparkSession, base: str) -> DataFrame:
+    """Log countries that the name table cannot name, with their downloads."""
     return P.lookup_misses(records(spark, base), tables.country_names(spark, base))
 
 
 def country_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per-country totals and last client as text lines (raw dialect)."""
     out = new_path(spark, "country_report")
     return P.country_report(tables.log_lines(spark, base), out).result
 
 
 def country_name_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per-country totals joined to the name table, as text lines."""
     out = new_path(spark, "country_name_report")
     return P.country_name_report(records(spark, base), tables.country_names(spark, base), out).result
 
 
 def size_class_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Size-class counts per country, saved as a managed Parquet table."""
     table = f"{new_database(spark, 'loglens')}.size_class_summary"
     return P.size_class_summary(records(spark, base), table).result
 
 
 def size_class_summary_raw(spark: SparkSession, base: str) -> DataFrame:
+    """The size-class summary of the raw dialect, saved as a table."""
     table = f"{new_database(spark, 'loglens')}.size_class_summary_raw"
     return P.size_class_summary_raw(tables.log_lines(spark, base), table).result
 
 
 def daily_report(spark: SparkSession, base: str) -> DataFrame:
+    """Stage as JSON, then count / min / max / mean size per date as JSON outputs."""
     out = new_path(spark, "daily_report")
     return P.daily_report(records(spark, base), out).result
 
@@ -215,21 +253,25 @@ def daily_report_rerun(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_report_raw(spark: SparkSession, base: str) -> DataFrame:
+    """The daily report of the raw dialect (quoted dates, 32-bit sizes)."""
     out = new_path(spark, "daily_report_raw")
     return P.daily_report_raw(tables.log_lines(spark, base), out).result
 
 
 def log_staging(spark: SparkSession, base: str) -> DataFrame:
+    """Raw typed records appended to a JSON staging folder, read back."""
     out = new_path(spark, "log_staging")
     return P.log_staging(tables.log_lines(spark, base), f"{out}/staging").result
 
 
 def log_table_load(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed records saved as a managed Parquet table, read back."""
     table = f"{new_database(spark, 'loglens')}.downloads"
     return P.load_log_table(records(spark, base), table).result
 
 
 def log_partitioned_export(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed records written as Parquet folders per date, read back."""
     out = new_path(spark, "log_export")
     return P.export_partitioned(records(spark, base), out).result
 
@@ -246,23 +288,28 @@ def staged(spark: SparkSession, base: str) -> DataFrame:
 
 
 def staged_daily_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per staged date text: counts (rerun copies included) and size stats."""
     return S.staged_daily_report(staged(spark, base))
 
 
 def staged_daily_report_distinct(spark: SparkSession, base: str) -> DataFrame:
+    """Per staged date text, with rerun copies counted once."""
     return S.staged_daily_report_distinct(staged(spark, base))
 
 
 def staging_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """The staging folder compacted to one copy per record."""
     out = new_path(spark, "staging_dedup")
     return S.compact_staging(staged(spark, base), out)
 
 
 def staging_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Staging values that are not JSON objects or carry a bad size."""
     return _staging_quarantine(tables.staging_lines(spark, base))
 
 
 def staged_to_typed(spark: SparkSession, base: str) -> DataFrame:
+    """Staging records converted to the typed record schema."""
     return S.staged_to_typed(staged(spark, base))
 
 
@@ -298,46 +345,57 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def streaming_country_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Downloads per country, kept by a streaming query."""
     return ST.country_counts(_stream(spark, base), *_stream_dirs(spark, "stream_country_counts"))
 
 
 def streaming_daily_report(spark: SparkSession, base: str) -> DataFrame:
+    """The daily report kept by a streaming query, late rows included."""
     return ST.daily_report(_stream(spark, base), *_stream_dirs(spark, "stream_daily_report"))
 
 
 def streaming_size_class_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Size-class counts per country kept by a streaming query."""
     return ST.size_class_counts(_stream(spark, base), *_stream_dirs(spark, "stream_size_class"))
 
 
 def streaming_log_staging(spark: SparkSession, base: str) -> DataFrame:
+    """Records staged as JSON by a streaming query, exactly once."""
     return ST.stage_stream(_stream(spark, base), *_stream_dirs(spark, "stream_staging"))
 
 
 def streaming_distinct_downloads(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct records with their earliest line, from a stream."""
     return ST.distinct_downloads(_stream(spark, base), *_stream_dirs(spark, "stream_distinct"))
 
 
 def streaming_hourly_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Event-time hourly counts closed after a lateness allowance."""
     return ST.hourly_windows(_stream(spark, base), *_stream_dirs(spark, "stream_hourly"))
 
 
 def approx_daily_unique_clients(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct clients per date (HLL sketch)."""
     return A.approx_daily_unique_clients(records(spark, base))
 
 
 def approx_size_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate p50 / p90 / p99 size per date."""
     return A.approx_size_quantiles(records(spark, base))
 
 
 def approx_top_packages(spark: SparkSession, base: str) -> DataFrame:
+    """Packages with at least 1% of the downloads, with counts."""
     return A.approx_top_packages(records(spark, base))
 
 
 def approx_package_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct client-days per package (HLL sketch)."""
     return A.approx_package_reach(records(spark, base))
 
 
 def count_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Downloads per country."""
     return R.count_by_country(records(spark, base))
 
 
@@ -347,16 +405,20 @@ def count_by_country_class(spark: SparkSession, base: str) -> DataFrame:
 
 
 def count_by_date(spark: SparkSession, base: str) -> DataFrame:
+    """Downloads per record date."""
     return R.count_by_date(records(spark, base))
 
 
 def min_size_by_date(spark: SparkSession, base: str) -> DataFrame:
+    """Smallest size per record date."""
     return R.min_size_by_date(records(spark, base))
 
 
 def max_size_by_date(spark: SparkSession, base: str) -> DataFrame:
+    """Largest size per record date."""
     return R.max_size_by_date(records(spark, base))
 
 
 def avg_size_by_date(spark: SparkSession, base: str) -> DataFrame:
+    """Mean size per record date."""
     return R.avg_size_by_date(records(spark, base))

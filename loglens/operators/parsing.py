@@ -102,6 +102,19 @@ def classify_lines(lines: DataFrame, header: str = HEADER_LINE) -> DataFrame:
     return fence(out)
 
 
+def drop_header(lines: DataFrame, header: str = HEADER_LINE) -> DataFrame:
+    """Lines that do not contain the header text (case-sensitive substring,
+    so repeated and BOM-prefixed headers go too)."""
+    if not header:
+        raise ValueError("header text must not be empty")
+    return lines.filter(~F.col("value").contains(header))
+
+
+def project_pairs(records: DataFrame, key: str = "country", value: str = "ip_id") -> DataFrame:
+    """The (key, value) pairs the original per-country lookup was built from."""
+    return records.select(key, value)
+
+
 def parsed_records(lines: DataFrame, extra: tuple[str, ...] = (), header: str = HEADER_LINE) -> DataFrame:
     """The valid download records of a log: ``line_id`` and the ten typed
     fields (plus any ``extra`` input columns), one row per valid line,

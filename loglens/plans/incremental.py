@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.functions.classify import size_class
+from loglens.operators.joins import MAX_BROADCAST_ROWS
 from loglens.operators.parsing import PARSED_LOG_SQL_PREFIX, parsed_records, quarantined_lines
 from loglens.schema import RECORD_COLUMNS
 from loglens.session import materialize
@@ -73,9 +74,16 @@ class Ledger:
 
 
 def _pending(lines: DataFrame, ledger: Ledger) -> DataFrame:
-    """Lines of files not yet in the ledger (the ledger is file metadata,
-    small next to the log, so Spark broadcasts it into an anti join)."""
-    return lines.join(ledger.files().select("log_file"), "log_file", "left_anti")
+    """Lines of files not yet in the ledger.
+
+    The ledger holds one row per file, so it is broadcast into the anti join
+    once a count shows it is small; lines are then never shuffled by file
+    (one file may hold a large share of all lines).
+    """
+    done = ledger.files().select("log_file")
+    if done.count() <= MAX_BROADCAST_ROWS:
+        done = F.broadcast(done)
+    return lines.join(done, "log_file", "left_anti")
 
 
 def _batches(files: DataFrame) -> list[str]:

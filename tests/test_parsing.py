@@ -146,3 +146,11 @@ def test_header_must_not_be_empty(spark):
 def test_parse_stays_in_the_jvm(spark):
     plan = parsed_records(_lines(spark, [BASE]))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_drop_header_and_pairs(spark):
+    from loglens.operators.parsing import drop_header, project_pairs
+
+    lines = _lines(spark, [HEADER_LINE, BASE, "x" + HEADER_LINE + "\r"])
+    assert [r.line_id for r in drop_header(lines).collect()] == [2]
+    assert [tuple(r) for r in project_pairs(parsed_records(lines)).collect()] == [("SE", "7")]
