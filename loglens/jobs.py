@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from loglens.operators.joins import clean_lookup
-from loglens.operators.parsing import classify_lines, parsed_records, raw_split
+from loglens.operators.parsing import classify_lines, parsed_records, quarantined_lines, raw_split
 from loglens.operators.staging import staged_records, staging_quarantine as _staging_quarantine
 from loglens.plans import approx as A
 from loglens.plans import incremental as I
@@ -176,8 +176,9 @@ def size_class_contiguous(spark: SparkSession, base: str) -> DataFrame:
 
 
 def log_validation(spark: SparkSession, base: str) -> DataFrame:
-    """The valid, typed download records of the log."""
-    return records(spark, base)
+    """The valid, typed download records of the log; malformed lines are
+    written aside with their reason in the same pass."""
+    return P.validate_log(tables.log_lines(spark, base), new_path(spark, "log_validation")).result
 
 
 def raw_field_split(spark: SparkSession, base: str) -> DataFrame:
@@ -261,13 +262,16 @@ def daily_report_raw(spark: SparkSession, base: str) -> DataFrame:
 def log_staging(spark: SparkSession, base: str) -> DataFrame:
     """Raw typed records appended to a JSON staging folder, read back."""
     out = new_path(spark, "log_staging")
-    return P.log_staging(tables.log_lines(spark, base), f"{out}/staging").result
+    return P.log_staging(tables.log_lines(spark, base), f"{out}/staging", f"{out}/quarantine").result
 
 
 def log_table_load(spark: SparkSession, base: str) -> DataFrame:
-    """Parsed records saved as a managed Parquet table, read back."""
-    table = f"{new_database(spark, 'loglens')}.downloads"
-    return P.load_log_table(records(spark, base), table).result
+    """Parsed records saved as a managed Parquet table, read back; malformed
+    lines go to a quarantine table beside it."""
+    db = new_database(spark, "loglens")
+    lines = tables.log_lines(spark, base)
+    sinks.save_table(quarantined_lines(lines), f"{db}.downloads_quarantine")
+    return P.load_log_table(parsed_records(lines), f"{db}.downloads").result
 
 
 def log_partitioned_export(spark: SparkSession, base: str) -> DataFrame:

@@ -158,3 +158,11 @@ def test_staging_dedup_leaves_source_and_writes_new_folder(spark, small, scratch
     assert out.agg(F.sum("copies")).first()[0] == staged.count()
     assert spark.read.json(f"{scratch}/compact/staging").count() == out.count()
     assert tables.staging_lines(spark, small).count() >= staged.count()
+
+
+def test_validate_log_splits_in_one_pass(spark, scratch):
+    done = P.validate_log(_lines(spark), f"{scratch}/v")
+    assert done.result.count() == 5
+    bad = spark.read.parquet(done.paths["quarantine"]).collect()
+    assert [(r.line_id, r.reason) for r in bad] == [(7, "bad_fields")]
+    assert done.counts == {"valid": 5, "malformed": 1}
