@@ -188,7 +188,7 @@ def raw_field_split(spark: SparkSession, base: str) -> DataFrame:
 
 def file_ingest_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per log file: header, blank, malformed and valid line counts."""
-    return R.file_ingest_audit(classify_lines(tables.log_lines(spark, base)))
+    return R.file_ingest_audit(classify_lines(tables.log_lines(spark, base), keep=("log_file", "landed_at")))
 
 
 def country_lookup_check(spark: SparkSession, base: str) -> DataFrame:

@@ -40,7 +40,11 @@ REASON_SIZE = "bad_size"
 REASON_TOO_FEW_FIELDS = "too_few_fields"
 
 
-def classify_lines(lines: DataFrame, header: str = HEADER_LINE) -> DataFrame:
+def classify_lines(
+    lines: DataFrame,
+    header: str = HEADER_LINE,
+    keep: tuple[str, ...] | None = None,
+) -> DataFrame:
     """Every input line with its kind and, for records, its typed fields.
 
     Per line: one trailing carriage return is dropped; a line containing the
@@ -50,14 +54,19 @@ def classify_lines(lines: DataFrame, header: str = HEADER_LINE) -> DataFrame:
     64-bit whole-number size is ``valid``; anything else is ``malformed`` with
     a ``reason``.
 
-    Adds columns ``kind``, ``reason`` and the typed fields in ``FIELDS``.
+    Adds columns ``kind``, ``reason`` and the typed fields in ``FIELDS`` to
+    the input columns, or only to the columns in ``keep`` when given (so the
+    scan reads nothing else).
 
     Each step is its own projection so that every expensive expression (the
     line regular expression, splits, casts) runs once per line.
     """
     if not header:
         raise ValueError("header text must not be empty")
-    base = [c for c in lines.columns if c not in FIELDS + ("kind", "reason")]
+    if keep is None:
+        base = [c for c in lines.columns if c not in FIELDS + ("kind", "reason")]
+    else:
+        base = [c for c in keep if c in lines.columns]
     line = tx.strip_one_cr(F.col("value"))
     step = lines.select(*base, line.alias("_line"))
     pre = (
@@ -102,6 +111,21 @@ def classify_lines(lines: DataFrame, header: str = HEADER_LINE) -> DataFrame:
     return fence(out)
 
 
+def sniff_header(lines: DataFrame) -> str:
+    """The log's first line (smallest ``line_id``), to use as the header text
+    of a log whose header differs from the usual one. One trailing carriage
+    return and a leading byte-order mark are removed; a blank first line is
+    rejected, since every line would then contain it."""
+    first = lines.orderBy("line_id").select("value").first()
+    text = (first[0] if first else "") or ""
+    if text.endswith("\r"):
+        text = text[:-1]
+    text = text.removeprefix("\ufeff")
+    if not text:
+        raise ValueError("the first line is blank; pass the header text explicitly")
+    return text
+
+
 def drop_header(lines: DataFrame, header: str = HEADER_LINE) -> DataFrame:
     """Lines that do not contain the header text (case-sensitive substring,
     so repeated and BOM-prefixed headers go too)."""
@@ -120,7 +144,7 @@ def parsed_records(lines: DataFrame, extra: tuple[str, ...] = (), header: str =
     fields (plus any ``extra`` input columns), one row per valid line,
     repeated lines kept."""
     return (
-        classify_lines(lines, header)
+        classify_lines(lines, header, keep=("line_id", *extra))
         .filter(F.col("kind") == KIND_VALID)
         .select(*RECORD_COLUMNS, *extra)
     )
@@ -131,7 +155,7 @@ def quarantined_lines(lines: DataFrame, header: str = HEADER_LINE) -> DataFrame:
     the ``reason`` they were set aside."""
     keep = [c for c in ("line_id", "log_file") if c in lines.columns]
     return (
-        classify_lines(lines, header)
+        classify_lines(lines, header, keep=(*keep, "value"))
         .filter(F.col("kind") == KIND_MALFORMED)
         .select(*keep, "value", "reason")
     )

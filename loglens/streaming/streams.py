@@ -108,7 +108,7 @@ def _read_batches(spark: SparkSession, out_dir: str, schema: T.StructType, fmt:
 
 
 def _valid(lines: DataFrame) -> DataFrame:
-    return classify_lines(lines).filter(F.col("kind") == KIND_VALID)
+    return classify_lines(lines, keep=("line_id",)).filter(F.col("kind") == KIND_VALID)
 
 
 def _aggregate_job(
@@ -186,7 +186,9 @@ def stage_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     Returns the staging folder read back.
     """
     spark = stream.sparkSession
-    classified = classify_lines(stream).filter(F.col("kind").isin(KIND_VALID, KIND_MALFORMED))
+    classified = classify_lines(stream, keep=("line_id", "log_file", "value")).filter(
+        F.col("kind").isin(KIND_VALID, KIND_MALFORMED)
+    )
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()

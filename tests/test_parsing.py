@@ -154,3 +154,18 @@ def test_drop_header_and_pairs(spark):
     lines = _lines(spark, [HEADER_LINE, BASE, "x" + HEADER_LINE + "\r"])
     assert [r.line_id for r in drop_header(lines).collect()] == [2]
     assert [tuple(r) for r in project_pairs(parsed_records(lines)).collect()] == [("SE", "7")]
+
+
+def test_line_holding_the_internal_separator(spark):
+    # Made-up line with a control character inside a quoted field.
+    r = _one(spark, BASE.replace('"alpha"', '"al\u0001pha"'))
+    assert r.kind == "valid" and r.package == "al\u0001pha" and r.ip_id == "7"
+    assert _one(spark, BASE.replace('"alpha"', 'al\u0001"pha')).kind == "malformed"
+
+
+def test_sniff_header(spark):
+    from loglens.operators.parsing import sniff_header
+
+    assert sniff_header(_lines(spark, ["﻿" + HEADER_LINE + "\r", BASE])) == HEADER_LINE
+    with pytest.raises(ValueError):
+        sniff_header(_lines(spark, ["", BASE]))
