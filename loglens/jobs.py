@@ -292,12 +292,16 @@ def staged(spark: SparkSession, base: str) -> DataFrame:
 
 
 def staged_daily_report(spark: SparkSession, base: str) -> DataFrame:
-    """Per staged date text: counts (rerun copies included) and size stats."""
+    """Per staged date text: counts (rerun copies included) and size stats;
+    unreadable values are set aside in a quarantine folder."""
+    S.set_aside(tables.staging_lines(spark, base), f"{new_path(spark, 'staging_quarantine')}")
     return S.staged_daily_report(staged(spark, base))
 
 
 def staged_daily_report_distinct(spark: SparkSession, base: str) -> DataFrame:
-    """Per staged date text, with rerun copies counted once."""
+    """Per staged date text, with rerun copies counted once; unreadable
+    values are set aside in a quarantine folder."""
+    S.set_aside(tables.staging_lines(spark, base), f"{new_path(spark, 'staging_quarantine')}")
     return S.staged_daily_report_distinct(staged(spark, base))
 
 

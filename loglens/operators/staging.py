@@ -76,8 +76,7 @@ def to_typed(staged: DataFrame) -> DataFrame:
     keep = [c for c in staged.columns if c not in RAW_FIELDS]
 
     def text(c: str):
-        u = tx.unquote(F.col(c))
-        return F.when(u != "NA", u)
+        return F.when(F.col(c) != "NA", tx.unquote(F.col(c)))
 
     out = staged.select(
         *keep,
@@ -85,7 +84,7 @@ def to_typed(staged: DataFrame) -> DataFrame:
         text("time").alias("time"),
         F.col("size").cast("bigint").alias("size"),
         *[text(raw).alias(typed) for raw, typed in zip(RAW_FIELDS[3:9], FIELDS[3:9])],
-        F.when(tx.unquote(F.col("ipId")) != "NA", tx.trim_blanks(tx.unquote(F.col("ipId")))).alias("ip_id"),
+        F.when(F.col("ipId") != "NA", tx.trim_blanks(tx.unquote(F.col("ipId")))).alias("ip_id"),
     )
     return out.filter(F.col("date").isNotNull())
 

@@ -16,12 +16,19 @@ from pyspark.sql import functions as F
 
 from loglens.operators.aggregates import size_stats
 from loglens.operators.staging import STAGED_SQL_PREFIX as _S
-from loglens.operators.staging import staged_records, to_typed
+from loglens.operators.staging import staged_records, staging_quarantine, to_typed
 from loglens.schema import RAW_FIELDS, RECORD_COLUMNS
 from loglens.session import materialize
 from loglens.sources import sinks
 
 
+def set_aside(values: DataFrame, path: str) -> str:
+    """Append the staging values that cannot be read as records (not a JSON
+    object, or a bad size) to a Parquet quarantine folder, with a reason."""
+    staging_quarantine(values).write.mode("append").parquet(path)
+    return path
+
+
 def staged_daily_report(staged: DataFrame) -> DataFrame:
     """Per staged date text (quotes kept): records, copies from reruns
     included, and min / max / mean of the non-null sizes."""
@@ -97,7 +104,7 @@ def _unq(c: str) -> str:
 
 
 def _typed_text(c: str) -> str:
-    return f"CASE WHEN ({_unq(c)}) <> 'NA' THEN {_unq(c)} END"
+    return f"CASE WHEN {c} <> 'NA' THEN {_unq(c)} END"
 
 
 STAGED_TO_TYPED_SQL = _S + (
@@ -106,13 +113,14 @@ STAGED_TO_TYPED_SQL = _S + (
     f"{_typed_text('rVersion')} AS r_version, {_typed_text('rArch')} AS r_arch, {_typed_text('rOS')} AS r_os, "
     f"{_typed_text('package')} AS package, {_typed_text('version')} AS version, "
     f"{_typed_text('country')} AS country, "
-    f"CASE WHEN ({_unq('ipId')}) <> 'NA' THEN trim({_unq('ipId')}, ' ' || chr(9)) END AS ip_id FROM staged) "
+    f"CASE WHEN ipId <> 'NA' THEN trim({_unq('ipId')}, ' ' || chr(9)) END AS ip_id FROM staged) "
     "SELECT rec_id, CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(d AS DATE) END AS date, "
     "time, size, r_version, r_arch, r_os, package, version, country, ip_id FROM t "
     "WHERE (CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(d AS DATE) END) IS NOT NULL"
 )
 
 __all__ = [
+    "set_aside",
     "staged_records",
     "staged_daily_report",
     "staged_daily_report_distinct",

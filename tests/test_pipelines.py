@@ -165,4 +165,5 @@ def test_validate_log_splits_in_one_pass(spark, scratch):
     assert done.result.count() == 5
     bad = spark.read.parquet(done.paths["quarantine"]).collect()
     assert [(r.line_id, r.reason) for r in bad] == [(7, "bad_fields")]
-    assert done.counts == {"valid": 5, "malformed": 1}
+    assert done.counts == {"valid": 5, "malformed": 1, "header": 1}
+    assert sum(done.counts.values()) == len(LINES)
