@@ -81,34 +81,52 @@ def classify_lines(
         F.coalesce(F.col("_pre"), F.when(~ok, F.lit(REASON_FIELDS))).alias("_pre"),
         F.when(ok, fields).alias("_f"),
     )
+    # Only date and size decide validity; they are typed before the fence.
     step = step.select(
         *base,
         "_pre",
-        *[F.expr(tx.field_value_sql(f"_f[{i}]", trim=(name == "ip_id"))).alias(name) for i, name in enumerate(FIELDS)],
+        "_f",
+        F.expr(tx.field_value_sql("_f[0]")).alias("_date_text"),
+        F.expr(tx.field_value_sql("_f[2]")).alias("_size_text"),
     )
     step = step.select(
         *base,
         "_pre",
-        F.col("size").alias("_size_text"),
-        F.expr(tx.parse_date_sql("date")).alias("date"),
-        F.expr(tx.parse_whole_number_sql("size")).alias("size"),
-        *FIELDS[3:],
-        "time",
+        "_f",
+        "_size_text",
+        F.expr(tx.parse_date_sql("_date_text")).alias("date"),
+        F.expr(tx.parse_whole_number_sql("_size_text")).alias("size"),
     )
     reason = (
         "CASE WHEN _pre IS NOT NULL THEN _pre "
         f"WHEN date IS NULL THEN '{REASON_DATE}' "
         f"WHEN _size_text IS NOT NULL AND size IS NULL THEN '{REASON_SIZE}' END"
     )
-    step = step.select(*base, *FIELDS, F.expr(reason).alias("_reason"))
+    step = step.select(*base, "_f", "date", "size", F.expr(reason).alias("_reason"))
     quiet = f"_reason IN ('{KIND_HEADER}', '{KIND_BLANK}')"
-    out = step.select(
+    fenced = fence(
+        step.select(
+            *base,
+            F.expr(f"CASE WHEN _reason IS NULL THEN '{KIND_VALID}' WHEN {quiet} THEN _reason ELSE '{KIND_MALFORMED}' END").alias("kind"),
+            F.expr(f"CASE WHEN NOT {quiet} THEN _reason END").alias("reason"),
+            "_f",
+            "date",
+            "size",
+        )
+    )
+    # The other fields are derived after the fence, so a job that never uses
+    # a field never computes it.
+    typed = {
+        name: F.expr(tx.field_value_sql(f"_f[{i}]", trim=(name == "ip_id"))).alias(name)
+        for i, name in enumerate(FIELDS)
+        if name not in ("date", "size")
+    }
+    return fenced.select(
         *base,
-        F.expr(f"CASE WHEN _reason IS NULL THEN '{KIND_VALID}' WHEN {quiet} THEN _reason ELSE '{KIND_MALFORMED}' END").alias("kind"),
-        F.expr(f"CASE WHEN NOT {quiet} THEN _reason END").alias("reason"),
-        *FIELDS,
+        "kind",
+        "reason",
+        *[F.col(name) if name in ("date", "size") else typed[name] for name in FIELDS],
     )
-    return fence(out)
 
 
 def sniff_header(lines: DataFrame) -> str:
