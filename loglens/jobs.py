@@ -430,3 +430,13 @@ def max_size_by_date(spark: SparkSession, base: str) -> DataFrame:
 def avg_size_by_date(spark: SparkSession, base: str) -> DataFrame:
     """Mean size per record date."""
     return R.avg_size_by_date(records(spark, base))
+
+
+def late_lines_by_file(spark: SparkSession, base: str) -> DataFrame:
+    """Per log file: share of records dated before the file and the largest delay."""
+    return R.late_lines_by_file(records(spark, base, extra=("log_file",)))
+
+
+def mirror_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Downloads, bytes and distinct clients per mirror and date."""
+    return R.mirror_daily_counts(records(spark, base, extra=("log_file",)))

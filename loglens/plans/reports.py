@@ -13,7 +13,7 @@ independently; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.classify import size_bucket, size_class
@@ -541,3 +541,59 @@ def avg_size_by_date(records: DataFrame) -> DataFrame:
 AVG_SIZE_BY_DATE_SQL = _P + "SELECT date, avg(size) AS avg_size FROM parsed_log GROUP BY date"
 
 COUNT_BY_COUNTRY_CLASS_SQL = SIZE_CLASS_SUMMARY_SQL
+
+
+def late_lines_by_file(records: DataFrame) -> DataFrame:
+    """Per log file: records, how many are dated before the file's date, their
+    share and the largest delay in days, to watch mirror lag.
+
+    ``records`` must carry ``log_file``.
+    """
+    fd = path_date(F.col("log_file"))
+    days = F.datediff(fd, F.col("date"))
+    late = fd.isNotNull() & (F.col("date") < fd)
+    return records.groupBy("log_file").agg(
+        F.first(fd).alias("file_date"),
+        F.count(F.lit(1)).alias("total_records"),
+        F.count(F.when(late, 1)).alias("late_records"),
+        (F.count(F.when(late, 1)) / F.count(F.lit(1))).alias("late_share"),
+        F.max(F.when(late, days)).alias("max_days_late"),
+    )
+
+
+LATE_LINES_BY_FILE_SQL = _P + (
+    ", f AS (SELECT log_file, date, "
+    "try_cast(regexp_extract(log_file, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)', 2) AS DATE) AS file_date "
+    "FROM parsed_log) SELECT log_file, any_value(file_date) AS file_date, count(*) AS total_records, "
+    "count(*) FILTER (WHERE date < file_date) AS late_records, "
+    "CAST(count(*) FILTER (WHERE date < file_date) AS DOUBLE) / count(*) AS late_share, "
+    "CAST(max(CASE WHEN date < file_date THEN date_diff('day', date, file_date) END) AS INTEGER) AS max_days_late "
+    "FROM f GROUP BY log_file"
+)
+
+
+def mirror_of(log_file: Column) -> Column:
+    """The mirror a log file came from: the first segment of its path."""
+    return F.regexp_extract(log_file, "^([^/]+)/", 1)
+
+
+def mirror_daily_counts(records: DataFrame) -> DataFrame:
+    """Downloads, bytes and distinct clients per mirror and record date.
+
+    ``records`` must carry ``log_file``.
+    """
+    return (
+        records.select(mirror_of(F.col("log_file")).alias("mirror"), "date", "size", "ip_id")
+        .groupBy("mirror", "date")
+        .agg(
+            F.count(F.lit(1)).alias("total_downloads"),
+            F.sum("size").alias("total_bytes"),
+            F.count_distinct("ip_id").alias("unique_clients"),
+        )
+    )
+
+
+MIRROR_DAILY_COUNTS_SQL = _P + (
+    "SELECT regexp_extract(log_file, '^([^/]+)/', 1) AS mirror, date, count(*) AS total_downloads, "
+    "CAST(sum(size) AS BIGINT) AS total_bytes, count(DISTINCT ip_id) AS unique_clients FROM parsed_log GROUP BY 1, 2"
+)
