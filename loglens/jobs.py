@@ -343,8 +343,12 @@ def log_table_incremental_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, base: str) -> DataFrame:
-    """The ``log_lines`` table of ``base`` read as a stream."""
-    return ST.line_stream(spark, base, glob=tables.table_path("", "log_lines").lstrip("/"))
+    """The ``log_lines`` table of ``base`` read as a stream: the table's
+    folder of Parquet files, or its single Parquet file."""
+    path = tables.table_path(base, "log_lines")
+    if sinks.is_dir(spark, path):
+        return ST.line_stream(spark, path)
+    return ST.line_stream(spark, base, glob=path.rsplit("/", 1)[-1])
 
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:

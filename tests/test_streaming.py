@@ -105,3 +105,10 @@ def test_hourly_windows_close_after_lateness(spark, scratch):
     # 17:00 row. The 10:30 row arrives after its hour was closed and is
     # dropped; 17:00 is still open when the input ends.
     assert got == [(10, 2, 3), (13, 1, 4), (15, 1, 16)]
+
+
+def test_table_stored_as_a_folder(spark, small, scratch):
+    base = f"{scratch}/tables"
+    tables.log_lines(spark, small).repartition(3).write.parquet(f"{base}/log_lines.parquet")
+    got = jobs.streaming_country_counts(spark, base)
+    assert same_rows(_rows(got), _rows(R.count_by(jobs.records(spark, small), "country")))
