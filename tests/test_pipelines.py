@@ -53,6 +53,7 @@ def test_country_report_text_and_skips(spark, scratch):
 
 
 def test_country_name_report_keeps_misses_and_row_count(spark, scratch):
+    # A made-up name table with a padded code, a second name and a null name.
     names = spark.createDataFrame(
         [("SE ", "Sweden"), ("SE", "Alt Sweden"), ("NA", None), (" XX", "Nowhere")],
         "country_code string, country_name string",
