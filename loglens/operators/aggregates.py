@@ -90,3 +90,20 @@ def distinct_rows(df: DataFrame, columns: Sequence[str], order: str, first: str,
         F.min(order).alias(first),
         F.count(F.lit(1)).alias(copies),
     )
+
+
+def output_partitions(df: DataFrame) -> int:
+    """How many partitions a full shuffle of ``df`` should use: at least as
+    many as its input splits, so output partitions stay split-sized however
+    large the input grows, and never fewer than the session's shuffle
+    partitions."""
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(df.rdd.getNumPartitions(), configured)
+
+
+def sort_for_output(df: DataFrame, *cols: str) -> DataFrame:
+    """A total order on ``cols`` for writing: range-partitioned into
+    split-sized partitions, each sorted, so part files hold consecutive
+    ranges. Include a unique tie-breaker in ``cols`` so one busy key can be
+    split across partitions."""
+    return df.repartitionByRange(output_partitions(df), *cols).sortWithinPartitions(*cols)

@@ -20,6 +20,7 @@ from loglens.functions.classify import size_bucket, size_class
 from loglens.functions.text import path_date
 from loglens.operators.aggregates import (
     count_by,
+    sort_for_output,
     share_within,
     size_stats,
     top_k,
@@ -468,7 +469,7 @@ def sorted_by_date(records: DataFrame) -> DataFrame:
     The log-order tie-breaker also lets the range partitioner split one busy
     date over many tasks instead of sorting a whole day in one.
     """
-    return records.orderBy("date", "line_id")
+    return sort_for_output(records, "date", "line_id")
 
 
 DAILY_SORTED_COPY_SQL = _P + f"SELECT {', '.join(RECORD_COLUMNS)} FROM parsed_log ORDER BY date, line_id"

@@ -48,7 +48,9 @@ def test_per_group_top_k_limits_before_shuffle(spark, small):
 
 
 def test_global_top_k_is_take_ordered(spark, small):
-    assert "TakeOrderedAndProject" in _plan(R.earliest_n(jobs.records(spark, small)))
+    # Several input partitions: each keeps its own first k before one merge.
+    plan = _plan(R.earliest_n(jobs.records(spark, small).repartition(4)))
+    assert "TakeOrderedAndProject" in plan
 
 
 def test_lookup_join_broadcasts_small_lookup(spark, small):
