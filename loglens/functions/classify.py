@@ -11,7 +11,7 @@ from loglens.schema import LARGE, MEDIUM, SIZE_HIGH, SIZE_LOW, SMALL
 def size_class(size: Column, low: int = SIZE_LOW, high: int = SIZE_HIGH, contiguous: bool = False) -> Column:
     """Label a size Small, Medium or Large.
 
-    The default is the original report's rule, with both comparisons strict:
+    The default is the legacy report's rule, with both comparisons strict:
     Small below ``low``, Medium strictly between ``low`` and ``high``, and
     everything else Large, so exactly ``low``, exactly ``high`` and a null size
     are all Large.

@@ -133,7 +133,7 @@ def parse_whole_number(text: Column) -> Column:
 
 def parse_padded_int(text: Column) -> Column:
     """Integer text, optionally padded with blanks, to a 32-bit INT; null when
-    it is not one (the rule the original staging step applied to sizes)."""
+    it is not one (the rule the legacy staging step applied to sizes)."""
     return F.when(text.rlike(_PADDED_INTEGER), F.btrim(text, F.lit(" ")).try_cast("int"))
 
 

@@ -116,7 +116,7 @@ def country_daily_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_class_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Downloads per date and size class (original strict rule)."""
+    """Downloads per date and size class (legacy strict rule)."""
     return R.daily_class_counts(records(spark, base))
 
 

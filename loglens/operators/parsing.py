@@ -9,7 +9,7 @@ Two dialects:
 * ``classify_lines`` / ``parsed_records`` — the typed dialect: comma-separated
   fields with double-quote quoting, bare ``NA`` as null, validated date and
   size. Malformed lines are kept aside with a reason, never fail the job.
-* ``raw_split`` / ``raw_typed`` — the raw dialect of the original batch jobs:
+* ``raw_split`` / ``raw_typed`` — the raw dialect of the legacy batch jobs:
   split on every comma ignoring quotes, text kept exactly.
 
 All of it is a single narrow projection per line: no shuffle, no Python.
@@ -153,7 +153,7 @@ def drop_header(lines: DataFrame, header: str = HEADER_LINE) -> DataFrame:
 
 
 def project_pairs(records: DataFrame, key: str = "country", value: str = "ip_id") -> DataFrame:
-    """The (key, value) pairs the original per-country lookup was built from."""
+    """The (key, value) pairs the legacy per-country lookup was built from."""
     return records.select(key, value)
 
 

@@ -1,7 +1,7 @@
 """Reading JSON staging records.
 
 A staging value is one JSON object with the keys ``date, time, size,
-rVersion, rArch, rOS, package, version, country, ipId`` as the original
+rVersion, rArch, rOS, package, version, country, ipId`` as the legacy
 staging step wrote them: text values keep their inner double quotes, ``NA``
 stays the text ``NA``, ``size`` is a JSON number.
 

@@ -213,7 +213,7 @@ _CLASS_STATE = T.StructType(
 
 
 def size_class_merge(spark: SparkSession, database: str, work_root: str, name: str = "size_class_summary") -> MergedReport:
-    """Counts per (country, size class), original strict class rule."""
+    """Counts per (country, size class), legacy strict class rule."""
 
     def delta(records: DataFrame, by: Sequence[str]) -> DataFrame:
         classed = records.select(*by, "country", size_class(F.col("size")).alias("download_type"))

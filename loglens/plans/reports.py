@@ -29,7 +29,7 @@ from loglens.operators.aggregates import (
 from loglens.operators.parsing import PARSED_LOG_SQL_PREFIX as _P
 from loglens.schema import FIELDS, HEADER_LINE, KIND_BLANK, KIND_HEADER, KIND_MALFORMED, KIND_VALID, RECORD_COLUMNS
 
-# Size classes with the original strict rule, in DuckDB.
+# Size classes with the legacy strict rule, in DuckDB.
 _CLASS_SQL = (
     "CASE WHEN size < 100000 THEN 'Small' WHEN size > 100000 AND size < 1000000 "
     "THEN 'Medium' ELSE 'Large' END"
@@ -393,7 +393,7 @@ LAST_VALUE_LOOKUP_SQL = _P + (
 def country_totals_with_last_client(records: DataFrame) -> DataFrame:
     """Per country: downloads and the client number of its last line.
 
-    The original job built a code → last-client map and joined the per-country
+    The legacy job built a code → last-client map and joined the per-country
     counts to it. Both sides come from the same grouping of the same rows, so
     here they come out of one aggregate: one shuffle, no join, and by
     construction exactly one row per country.

@@ -4,7 +4,7 @@ A download log line has ten comma-separated fields. Two dialects exist:
 
 * the typed dialect (``FIELDS``): quotes removed, bare ``NA`` as null, a real
   ``DATE`` and a 64-bit ``size``;
-* the raw dialect (``RAW_FIELDS``): the fields as the original batch jobs saw
+* the raw dialect (``RAW_FIELDS``): the fields as the legacy batch jobs saw
   them, text with its quotes, and the camel-case column names they used.
 """
 
