@@ -357,8 +357,11 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def streaming_country_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Downloads per country, kept by a streaming query."""
-    return ST.country_counts(_stream(spark, base), *_stream_dirs(spark, "stream_country_counts"))
+    """Downloads per country, kept by a streaming query; a second query on
+    the same stream writes the malformed lines aside."""
+    out, checkpoint = _stream_dirs(spark, "stream_country_counts")
+    ST.quarantine_stream(_stream(spark, base), f"{out}-quarantine", f"{checkpoint}-quarantine")
+    return ST.country_counts(_stream(spark, base), out, checkpoint)
 
 
 def streaming_daily_report(spark: SparkSession, base: str) -> DataFrame:

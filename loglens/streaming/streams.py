@@ -204,6 +204,31 @@ def stage_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     return _read_batches(spark, f"{out_dir}/staging", RECORD_SCHEMA, "json").select(*RECORD_COLUMNS)
 
 
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("log_file", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+
+def quarantine_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+    """Write the malformed lines of a stream aside, one folder per
+    micro-batch (``<out_dir>/batch_id=<n>``), exactly once across restarts.
+    Runs beside an aggregating job, which keeps only valid records.
+    Returns the quarantine read back."""
+    spark = stream.sparkSession
+    bad = (
+        classify_lines(stream, keep=("line_id", "log_file", "value"))
+        .filter(F.col("kind") == KIND_MALFORMED)
+        .select("line_id", "log_file", "value", "reason")
+    )
+    run_to_end(bad, _batch_writer(out_dir), checkpoint, "append")
+    return _read_batches(spark, out_dir, QUARANTINE_SCHEMA, "parquet").select(*QUARANTINE_SCHEMA.fieldNames())
+
+
 HOURLY_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
@@ -254,6 +279,7 @@ __all__ = [
     "daily_report",
     "distinct_downloads",
     "stage_stream",
+    "quarantine_stream",
     "hourly_windows",
 ]
 

@@ -112,3 +112,12 @@ def test_table_stored_as_a_folder(spark, small, scratch):
     tables.log_lines(spark, small).repartition(3).write.parquet(f"{base}/log_lines.parquet")
     got = jobs.streaming_country_counts(spark, base)
     assert same_rows(_rows(got), _rows(R.count_by(jobs.records(spark, small), "country")))
+
+
+def test_quarantine_stream_matches_batch(spark, small, scratch):
+    from loglens.operators.parsing import quarantined_lines
+
+    lines = tables.log_lines(spark, small)
+    _land(spark, lines, f"{scratch}/l", _files(lines))
+    got = ST.quarantine_stream(_stream(spark, f"{scratch}/l"), f"{scratch}/q", f"{scratch}/cq")
+    assert same_rows(_rows(got), _rows(quarantined_lines(lines)))
