@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, packing, tokenstore
+from loglens.llm import bpe, exact, packing, simhash, tokenstore
 from loglens.session import new_path
 
 
@@ -46,3 +46,13 @@ def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token files, read them back and report each document's place and checksum."""
     files = tokenstore.write_tokens(_table(spark, folder, "documents"), new_path(spark, "tokens"), _vocabulary())
     return tokenstore.read_tokens(files).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document."""
+    return exact.exact_groups(_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and group of near duplicates of every document."""
+    return simhash.near_groups(_table(spark, folder, "documents"), words=3, most=3)
