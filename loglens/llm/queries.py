@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, exact, packing, simhash, tokenstore
+from loglens.llm import bpe, exact, packing, simhash, substrings, tokenstore, warc
 from loglens.session import new_path
 
 
@@ -56,3 +56,19 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of near duplicates of every document."""
     return simhash.near_groups(_table(spark, folder, "documents"), words=3, most=3)
+
+
+def remove_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to passages of earlier ones, and a digest of what stays."""
+    cut = substrings.remove_repeats(_table(spark, folder, "documents"), window=50)
+    kept = exact.one_space(F.col("text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(kept), 256).alias("kept_sha256"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives, read them back and report each page's record."""
+    records = warc.read_archives(warc.write_archives(_table(spark, folder, "pages"), new_path(spark, "archives"), least_bytes=0))
+    number = lambda column: F.regexp_extract(column, r"^urn:page:(-?\d+)$", 1).try_cast("long")
+    return records.where("problem is null").select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to")
+    )
