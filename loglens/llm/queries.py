@@ -6,10 +6,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, exact, packing, simhash, substrings, tokenstore, warc
+from loglens.llm import bpe, exact, language, neighbours, packing, simhash, substrings, tokenstore, toxicity, warc
 from loglens.session import new_path
 
 
@@ -72,3 +72,27 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     return records.where("problem is null").select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to")
     )
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model trained on three quarters of them."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    model = language.train(documents, ~held_out)
+    return language.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def annotated_categories() -> dict[str, Column]:
+    """The categories of table ``labels``, in the order in which models are chained."""
+    return {"low_quality": F.col("quality") == 0, "toxic": F.col("toxic") == 1}
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories of every document, by a chain trained on the labelled ones."""
+    documents = _table(spark, folder, "documents")
+    return toxicity.classify(documents, toxicity.train(documents, _table(spark, folder, "labels"), annotated_categories()))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding."""
+    return neighbours.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)

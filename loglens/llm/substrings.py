@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loglens.llm.tokens import ragged, slices
 from loglens.session import materialize, new_path
@@ -48,8 +49,8 @@ class Hasher:
 
 
 class Words:
-    """The words of some texts in one sequence: where they lie, whose they are
-    and a hasher over them."""
+    """The words of some texts in one sequence: where they lie, whose they are,
+    their hashes, and hashers over letters and words."""
 
     def __init__(self, texts: list[str | None]):
         parts = [(t or "").encode() for t in texts]
@@ -62,7 +63,9 @@ class Words:
         #: The first word of each text, and the end of the last.
         self.first = np.searchsorted(self.starts, begins)
         self.text = np.repeat(np.arange(len(parts)), np.diff(self.first))
-        self.hasher = Hasher(Hasher(raw.astype("u8") + np.uint64(1), LETTERS).span(self.starts, self.stops), WORDS)
+        self.letters = Hasher(raw.astype("u8") + np.uint64(1), LETTERS)
+        self.values = self.letters.span(self.starts, self.stops)
+        self.hasher = Hasher(self.values, WORDS)
 
 
 def _least_of_each(values: np.ndarray, width: int) -> np.ndarray:
@@ -154,13 +157,9 @@ def _shared_windows(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Ids and texts; ``copy`` tells apart rows with the same id and other texts."""
-    text: Column = F.col(text_column).cast("string")
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.hash(text).alias("copy"), text.alias("text"))
-
-
-def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text", carry: Sequence[str] = ()
+) -> DataFrame:
     """Remove every word that is part of ``window`` successive words which also
     stand in a document with a smaller id. All texts are judged as they came.
 
@@ -171,13 +170,17 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id",
     hashes over all their words and traced by document and position.
 
     Returns ``doc_id``; ``text``, the words that stay, joined by one space, or
-    the text as it was if all stay; ``n_words``; ``n_removed``. Words are
-    separated by ASCII white space. A null text has no words and stays null. A
+    the text as it was if all stay; ``n_words``; ``n_removed``; and, if columns to
+    ``carry`` are named, ``carried``, a struct of them. Words are separated by ASCII white space. A null text has no words and stays null. A
     row with a null id is compared with none and keeps its words. Rows that
     repeat an id are never compared with each other. Other columns are ignored.
     """
-    texts = _keyed(docs, id_column, text_column)
-    shared = _shared_windows(texts.where("doc_id is not null and text is not null"), window)
+    text = F.col(text_column).cast("string")
+    # ``copy`` tells apart rows with the same id and other texts.
+    keys = [F.col(id_column).cast("long").alias("doc_id"), F.hash(text).alias("copy"), text.alias("text")]
+    rest = [F.struct(*[F.col(c) for c in carry]).alias("carried")] if carry else []
+    texts = docs.select(*keys, *rest)
+    shared = _shared_windows(docs.select(*keys).where("doc_id is not null and text is not null"), window)
     runs = shared.groupBy("doc_id", "copy").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
     joined = texts.join(runs.hint("shuffle_hash"), ["doc_id", "copy"], "left")
 
@@ -202,7 +205,10 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id",
                 kept.append(b" ".join([words[i] for i in stay]).decode())
                 removed.append(len(words) - len(stay))
                 begin = end
-            columns = [batch["doc_id"], pa.array(kept, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_words", "n_removed"])
+            columns = [pa.array(kept, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
+            others = batch.drop_columns(["text", "runs"])
+            yield pa.RecordBatch.from_arrays([*columns, *others.columns], ["text", "n_words", "n_removed", *others.schema.names])
 
-    return joined.select("doc_id", "text", "runs").mapInArrow(remove, "doc_id long, text string, n_words long, n_removed long")
+    added = T.StructType().add("text", "string").add("n_words", "long").add("n_removed", "long")
+    given = joined.select("text", "runs", "doc_id", *(["carried"] if carry else []))
+    return given.mapInArrow(remove, T.StructType(added.fields + given.schema.fields[2:]))
