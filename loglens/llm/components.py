@@ -14,7 +14,8 @@ def _point_to_least(links: DataFrame, larger_only: bool) -> DataFrame:
     both = links.select(F.col("a").alias("node"), F.col("b").alias("other"))
     if larger_only:
         both = both.union(both.select("other", "node"))
-    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    # Written first: only a join of two shuffled inputs can split a node with very many links.
+    least = materialize(both.groupBy("node").agg(F.min("other").alias("least")), new_path(links.sparkSession, "least-neighbours"))
     joined = both.join(least, "node")
     if larger_only:
         moved = joined.where("other > node").select(F.col("other").alias("a"), F.least("node", "least").alias("b"))

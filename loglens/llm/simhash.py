@@ -194,6 +194,6 @@ def near_groups(docs: DataFrame, words: int = 3, most: int = 3, id_column: str =
     roots = classes.join(linked, classes["print"] == linked["node"], "left").select(
         "print", "first_id", F.coalesce("root", "print").alias("root")
     )
-    least = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    least = materialize(roots.groupBy("root").agg(F.min("first_id").alias("component_id")), new_path(spark, "simhash-roots"))
     groups = materialize(roots.join(least, "root").select("print", "component_id"), new_path(spark, "simhash-groups"))
     return prints.join(groups, "print").select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
