@@ -119,13 +119,17 @@ def _shared_windows(texts: DataFrame, window: int) -> DataFrame:
 
     found = texts.mapInArrow(find, "doc_id long, copy int, first long, windows long, mark long, content long")
     # Marks of one document only are not repeated. They are the most by far.
+    # What is joined below is written first each time: only a join of two shuffled
+    # inputs can split a mark that very many documents have.
     shared = found.groupBy("mark").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    found = materialize(found.join(shared.select("mark"), "mark"), new_path(spark, "shared-marks"))
+    shared = materialize(shared.select("mark"), new_path(spark, "shared-marks"))
+    found = materialize(found.join(shared, "mark"), new_path(spark, "shared-paths"))
 
     # Equal paths compact to one, which belongs to the smallest id. Where other
     # paths lead through the same mark, the graph branches.
-    compact = found.groupBy("mark", "content").agg(F.min("doc_id").alias("owner"))
+    compact = materialize(found.groupBy("mark", "content").agg(F.min("doc_id").alias("owner")), new_path(spark, "compact-paths"))
     branches = compact.groupBy("mark").agg(F.min("owner").alias("least"), F.max("owner").alias("most")).where("least < most").select("mark", F.lit(True).alias("branches"))
+    branches = materialize(branches, new_path(spark, "branches"))
     judged = found.join(compact.join(branches, "mark", "left"), ["mark", "content"]).select(
         "doc_id", "copy", "first", "windows", "mark", (F.col("doc_id") > F.col("owner")).alias("repeated"), "branches"
     )
@@ -151,7 +155,7 @@ def _shared_windows(texts: DataFrame, window: int) -> DataFrame:
         new_path(spark, "single-windows"),
     )
     owners = single.groupBy("mark", "content").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("most")).where("owner < most")
-    repeated = single.join(owners, ["mark", "content"]).where("doc_id > owner")
+    repeated = single.join(materialize(owners, new_path(spark, "window-owners")), ["mark", "content"]).where("doc_id > owner")
     return judged.where("repeated").select("doc_id", "copy", "first", "windows").union(
         repeated.select("doc_id", "copy", "first", F.lit(1).cast("long"))
     )
