@@ -32,12 +32,14 @@ def read_vocabulary(path: str) -> str:
 class PieceEncoder(ABC):
     """Ids of whole texts, put together from the ids of their pieces.
 
-    The pieces of earlier texts are remembered, at most ``capacity`` of them.
+    The pieces of earlier texts are remembered, at most twice ``capacity`` of
+    them. When these are full, only pieces that come again stay.
     """
 
-    def __init__(self, capacity: int = 1_000_000):
+    def __init__(self, capacity: int = 500_000):
         self._capacity = capacity
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers; null has none."""
@@ -45,9 +47,11 @@ class PieceEncoder(ABC):
         seen = set().union(*pieces)
         new = seen.difference(self._known)
         if len(self._known) + len(new) > self._capacity:
-            self._known.clear()
+            self._older, self._known = self._known, {}
             new = seen
-        self._known.update(self.learn(list(new)))
+        again = {p: self._older[p] for p in new.intersection(self._older)}
+        self._known.update(again)
+        self._known.update(self.learn(list(new.difference(again))))
         ids = self._known.__getitem__
         return [b"".join(map(ids, p)) for p in pieces]
 
