@@ -112,7 +112,8 @@ def classify_lines(
             "_f",
             "date",
             "size",
-        )
+        ),
+        base,
     )
     # The other fields are derived after the fence, so a job that never uses
     # a field never computes it.

@@ -22,6 +22,7 @@ from loglens.schema import FIELDS, RAW_FIELDS
 
 REASON_NOT_JSON = "not_json"
 REASON_BAD_SIZE = "bad_size"
+END_MARK = 7302
 
 
 def read_staged(values: DataFrame) -> DataFrame:
@@ -33,15 +34,18 @@ def read_staged(values: DataFrame) -> DataFrame:
     with a null ``size``. Input columns are carried along.
     """
     keep = [c for c in values.columns if c not in RAW_FIELDS]
-    v = F.try_parse_json(F.col("value"))
+    # The parser stops after the first JSON value. With a marker behind it, text
+    # that follows the object, or an object cut short, is seen as well.
+    v = F.try_parse_json(F.concat(F.lit("["), "value", F.lit(f",{END_MARK}]")))
     step = values.select(*keep, v.alias("_v"))
-    is_object = F.col("_v").isNotNull() & F.col("value").rlike("^[ \\t\\r\\n]*\\{")
+    whole = F.coalesce(F.try_variant_get("_v", "$[1]", "int") == END_MARK, F.lit(False)) & F.variant_get("_v", "$[2]", "variant").isNull()
+    is_object = whole & F.col("value").rlike("^[ \\t\\r\\n]*\\{")
     step = step.select(
         *keep,
         is_object.alias("_obj"),
-        F.schema_of_variant(F.variant_get(F.col("_v"), "$.size", "variant")).alias("_size_type"),
-        F.try_variant_get(F.col("_v"), "$.size", "int").alias("_size_int"),
-        *[F.try_variant_get(F.col("_v"), f"$.{n}", "string").alias(n) for n in RAW_FIELDS if n != "size"],
+        F.schema_of_variant(F.variant_get(F.col("_v"), "$[0].size", "variant")).alias("_size_type"),
+        F.try_variant_get(F.col("_v"), "$[0].size", "int").alias("_size_int"),
+        *[F.try_variant_get(F.col("_v"), f"$[0].{n}", "string").alias(n) for n in RAW_FIELDS if n != "size"],
     )
     obj, size_type, size_int = F.col("_obj"), F.col("_size_type"), F.col("_size_int")
     size_ok = size_type.isNull() | (size_type == "VOID") | ((size_type == "BIGINT") & size_int.isNotNull())
@@ -50,7 +54,7 @@ def read_staged(values: DataFrame) -> DataFrame:
         for n in RAW_FIELDS
     ]
     reason = F.when(~obj, F.lit(REASON_NOT_JSON)).when(~size_ok, F.lit(REASON_BAD_SIZE))
-    return fence(step.select(*keep, *cols, reason.alias("reason")))
+    return fence(step.select(*keep, *cols, reason.alias("reason")), keep)
 
 
 def staged_records(values: DataFrame) -> DataFrame:

@@ -163,16 +163,18 @@ def daily_report(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
 
 
 def distinct_downloads(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
-    """Distinct records (all ten fields, nulls equal), each with the smallest
-    ``line_id`` among its copies so far.
+    """Distinct records (all ten fields, nulls equal), each written once, with
+    the smallest ``line_id`` among its copies in the micro-batch that brought it.
 
-    Kept as a streaming aggregate (state: one row per distinct record), so
-    the kept copy is the earliest one exactly, whatever the micro-batch
-    boundaries; a restart resumes from the checkpointed state.
+    Kept as a streaming aggregate (state: one row per distinct record). A copy
+    in a later micro-batch has a later time than the first, and is not written
+    again; a restart resumes from the checkpointed state.
     """
 
     def build(records: DataFrame) -> DataFrame:
-        return records.groupBy(*FIELDS).agg(F.min("line_id").alias("line_id"))
+        timed = records.withColumn("_time", F.current_timestamp())
+        seen = timed.groupBy(*FIELDS).agg(F.min("line_id").alias("line_id"), F.min("_time").alias("_first"), F.max("_time").alias("_last"))
+        return seen.filter("_first = _last").drop("_first", "_last")
 
     rows = _aggregate_job(stream, out_dir, checkpoint, list(FIELDS), build)
     return rows.select(*RECORD_COLUMNS)

@@ -168,3 +168,29 @@ def test_validate_log_splits_in_one_pass(spark, scratch):
     assert [(r.line_id, r.reason) for r in bad] == [(7, "bad_fields")]
     assert done.counts == {"valid": 5, "malformed": 1, "header": 1}
     assert sum(done.counts.values()) == len(LINES)
+
+
+@pytest.mark.parametrize("mode", ["overwrite", "append", "errorifexists"])
+@pytest.mark.parametrize("raw", [False, True])
+def test_second_daily_report(spark, scratch, mode, raw):
+    run = P.daily_report_raw if raw else P.daily_report
+    lines = _lines(spark) if raw else parsed_records(_lines(spark))
+    total = lambda done: sum(r.total_downloads for r in done.result.collect())
+    once = total(run(lines, f"{scratch}/daily"))
+    if mode == "errorifexists":
+        # As if an earlier run had stopped after staging.
+        P.stage(lines.limit(0), f"{scratch}/stopped/staging")
+        with pytest.raises(FileExistsError):
+            run(lines, f"{scratch}/stopped")
+    else:
+        assert total(run(lines, f"{scratch}/daily", mode=mode)) == once * (2 if mode == "append" else 1)
+
+
+@pytest.mark.parametrize("kept", ["value IS NULL", "line_id = 7", "line_id BETWEEN 2 AND 6"])
+def test_validate_log_without_some_kind_of_line(spark, scratch, kept):
+    lines = _lines(spark).filter(kept)
+    done = P.validate_log(lines, f"{scratch}/v")
+    bad = spark.read.parquet(done.paths["quarantine"])
+    assert done.result.count() + bad.count() == lines.count() == sum(done.counts.values())
+    assert spark.read.parquet(done.paths["records"]).count() == done.result.count()
+    assert bad.filter("value IS NULL").count() == 0

@@ -83,3 +83,9 @@ def test_sorted_copy_range_partitions_on_date_and_line(spark, small):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "rangepartitioning(date" in plan and "line_id" in plan
+
+
+def test_filters_on_input_columns_reach_the_scan(spark, small):
+    records = jobs.records(spark, small).filter("line_id < 10")
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "LessThan(line_id,10)" in plan

@@ -32,6 +32,11 @@ VALUES = [
     _rec()[:40],
     "[1, 2]",
     "",
+    _rec() + " junk",
+    _rec() + _rec(),
+    _rec() + "," + _rec(),
+    _rec() + ",7302",
+    _rec() + " \n",
 ]
 
 
@@ -45,13 +50,14 @@ def test_reasons(spark):
     assert got[1] is None and got[4] is None and got[5] is None and got[6] is None
     assert got[2] == "bad_size" and got[3] == "bad_size"
     assert got[10] == "not_json" and got[11] == "not_json" and got[12] == "not_json"
+    assert [got[i] for i in range(13, 18)] == ["not_json"] * 4 + [None]
     bad = sorted((r.rec_id, r.reason) for r in staging_quarantine(_values(spark)).collect())
-    assert bad == [(2, "bad_size"), (3, "bad_size"), (10, "not_json"), (11, "not_json"), (12, "not_json")]
+    assert bad == [(2, "bad_size"), (3, "bad_size"), (10, "not_json"), (11, "not_json"), (12, "not_json")] + [(i, "not_json") for i in range(13, 17)]
 
 
 def test_fields_kept_as_stored(spark):
     rows = {r.rec_id: r for r in staged_records(_values(spark)).collect()}
-    assert len(rows) == 9
+    assert len(rows) == 10
     assert rows[1].date == '"2024-03-05"' and rows[1].size == 500 and rows[1].ipId == "7"
     assert rows[2].size is None and rows[6].country is None
     assert rows[7].country == "NA" and rows[8].country == '"NA"'
@@ -70,5 +76,5 @@ def test_daily_report_counts_copies_and_distinct(spark):
     staged = staged_records(_values(spark))
     with_copies = {r.date: r.total_downloads for r in S.staged_daily_report(staged).collect()}
     distinct = {r.date: r.total_downloads for r in S.staged_daily_report_distinct(staged).collect()}
-    assert with_copies['"2024-03-05"'] == 8
-    assert distinct['"2024-03-05"'] < 8
+    assert with_copies['"2024-03-05"'] == 9
+    assert distinct['"2024-03-05"'] < 9

@@ -74,6 +74,17 @@ def test_staging_and_distinct_exactly_once(spark, small, scratch):
     assert same_rows(_rows(distinct), _rows(expected))
 
 
+def test_distinct_records_are_written_once(spark, scratch):
+    # The same made-up line lands in three files, read in two runs.
+    line = '"2024-03-01","09:00:00",500,"4.3.1","x86_64","linux-gnu","alpha","1.0","SE",7'
+    for i in range(3):
+        rows = [(i + 1, f"m/{i}.csv", 1, dt.datetime(2024, 3, 3), line)]
+        spark.createDataFrame(rows, LOG_LINES_SCHEMA).write.mode("append").parquet(f"{scratch}/l")
+        if i:
+            ST.distinct_downloads(_stream(spark, f"{scratch}/l"), f"{scratch}/d", f"{scratch}/c")
+    assert spark.read.parquet(f"{scratch}/d").count() == 1
+
+
 # Made-up lines with event times chosen to move the watermark.
 def _timed(day_time_size):
     return [
