@@ -243,4 +243,5 @@ def read_archives(files: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(rows, SCHEMA)
 
     columns = "path string, offset long, length long, record_type string, record_id string, refers_to string, target_uri string"
-    return files.select("path").repartition("path").mapInArrow(run, f"{columns}, payload binary, payload_bytes long, payload_digest string, problem string")
+    # With a number, the few small rows aren't gathered into one task again.
+    return files.select("path").repartition(max(1, files.count())).mapInArrow(run, f"{columns}, payload binary, payload_bytes long, payload_digest string, problem string")
