@@ -55,22 +55,24 @@ class WaveletMatrix:
 
     @staticmethod
     def planes_of(ids: np.ndarray) -> list[bytes]:
-        planes = []
-        for bit in reversed(range(int(ids.max(initial=1)).bit_length())):
-            ones = (ids >> np.uint32(bit) & np.uint32(1)).astype(bool)
+        planes, levels = [], int(ids.max(initial=1)).bit_length()
+        ids = ids.astype("u2" if levels <= 16 else "u4")
+        for bit in reversed(range(levels)):
+            ones = (ids >> ids.dtype.type(bit) & ids.dtype.type(1)).astype(bool)
             planes.append(np.packbits(ones, bitorder="little").tobytes())
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            # On random bits, compress() takes a third of the time of ids[ones].
+            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
         return planes
 
     def all(self) -> np.ndarray:
         """The whole sequence."""
-        ids = np.zeros(self.size, np.uint32)
+        ids = np.zeros(self.size, "u2" if len(self._planes) <= 16 else "u4")
         for bit, plane in enumerate(reversed(self._planes)):
             ones, moved = plane.bits(), ids
             ids = np.empty_like(moved)
-            ids[~ones] = moved[: plane.zeros]
-            ids[ones] = moved[plane.zeros :] | np.uint32(1 << bit)
-        return ids
+            ids[np.flatnonzero(~ones)] = moved[: plane.zeros]
+            ids[np.flatnonzero(ones)] = moved[plane.zeros :] | ids.dtype.type(1 << bit)
+        return ids.astype("u4")
 
     def access(self, at: np.ndarray) -> np.ndarray:
         """The ids at some positions."""
@@ -200,5 +202,5 @@ def read_tokens(files: DataFrame) -> DataFrame:
                 columns = [pa.array(doc_ids), pa.array(start + ends - lengths), pa.array(lengths), tokens.cast(pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "tokens"])
 
-    spread = placed.repartition(F.col("path"))
-    return spread.mapInArrow(run, "doc_id long, start long, n_tokens long, tokens binary")
+    # With a number, the few small rows aren't gathered into one task again.
+    return placed.repartition(max(1, files.count())).mapInArrow(run, "doc_id long, start long, n_tokens long, tokens binary")
