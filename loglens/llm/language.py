@@ -131,12 +131,23 @@ def fit(texts: list[str], labels: list[str], excerpts_seen: int = 24_000, rate:
 
 def train(docs: DataFrame, may_learn: Column, rows_per_language: int = 1500, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> Model | None:
     """A model from at most ``rows_per_language`` labelled texts of each language,
-    taken in the order of a hash; None if there are none."""
-    order = Window.partitionBy("language").orderBy(F.xxhash64("id", "text"), "id")
-    labelled = docs.where(may_learn).select(
-        F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("language")
+    taken in the order of a hash; None if there are none.
+
+    Only about twice as many rows as wanted, those of the lowest hashes, are
+    shuffled to be put in order, so a frequent language is no large group.
+    Repeated rows count once.
+    """
+    labelled = (
+        docs.where(may_learn)
+        .select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("language"))
+        .where("language is not null and text is not null")
     )
-    chosen = labelled.where("language is not null and text is not null").withColumn("turn", F.row_number().over(order))
+    # The model has a column for each language, so there are few of them.
+    sizes = F.broadcast(labelled.groupBy("language").agg(F.count("*").alias("rows")))
+    place = F.xxhash64("id", "text") / F.lit(2.0**64) + 0.5
+    low = labelled.join(sizes, "language").withColumn("place", place).where(F.col("place") * F.col("rows") <= 2 * rows_per_language)
+    order = Window.partitionBy("language").orderBy("place", "id")
+    chosen = low.select("id", "text", "language", "place").distinct().withColumn("turn", F.row_number().over(order))
     sample = chosen.where(F.col("turn") <= rows_per_language).orderBy("language", "turn").select("text", "language").toPandas()
     return fit(sample["text"].tolist(), sample["language"].tolist()) if len(sample) else None
 
