@@ -95,10 +95,11 @@ class MergeTable:
 
 
 class MergeEncoder(PieceEncoder):
-    """Whole texts by a ``MergeTable``."""
+    """Whole texts by a ``MergeTable``. Fewer pieces are remembered than by
+    default, as a task that also decodes has two Python workers to hold."""
 
-    def __init__(self, vocabulary: str):
-        super().__init__()
+    def __init__(self, vocabulary: str, capacity: int = 150_000):
+        super().__init__(capacity)
         self._table = MergeTable(vocabulary)
         added = sorted(self._table.added, key=len, reverse=True)
         self._added = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
@@ -161,7 +162,7 @@ def encode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_col
     selected = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 20):
             ids = merge_encoder(definition).encode(batch["text"].to_pylist())
             ends = np.append(0, np.cumsum([len(x) // 4 for x in ids])).astype("i4")
             values = np.frombuffer(b"".join(ids), "<u4").astype("i4")
