@@ -78,27 +78,10 @@ def unquote(field: Column) -> Column:
     ).otherwise(field)
 
 
-def field_value(field: Column, trim: bool = False) -> Column:
-    """Typed value of one well-formed field: enclosing quotes removed, a bare
-    ``NA`` or an empty bare field becomes null, a quoted ``"NA"`` stays the
-    text ``NA``.
-
-    With ``trim`` the text is also trimmed of spaces and tabs (before the
-    ``NA`` test for bare fields).
-    """
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    bare = F.btrim(field, F.lit(BLANKS)) if trim else field
-    if trim:
-        inner = F.btrim(inner, F.lit(BLANKS))
-    return (
-        F.when(is_quoted(field), inner)
-        .when((bare == "NA") | (bare == ""), F.lit(None).cast("string"))
-        .otherwise(bare)
-    )
-
-
 def field_value_sql(field: str, trim: bool = False) -> str:
-    """``field_value`` as SQL text, for a field given as SQL text.
+    """Typed value of one well-formed field, as SQL over the field's SQL text:
+    enclosing quotes removed, a bare ``NA`` or an empty bare field becomes null,
+    a quoted ``"NA"`` stays the text ``NA``. With ``trim``, spaces and tabs go too.
 
     Building the per-field rules as SQL text lets Spark parse them in one call
     per column, which keeps plan construction cheap for wide parses.
@@ -117,7 +100,7 @@ def parse_date_sql(text: str) -> str:
 
 
 def parse_whole_number_sql(text: str) -> str:
-    """``parse_whole_number`` as SQL text."""
+    """Whole-number text to BIGINT, null when not a 64-bit whole number, as SQL text."""
     return f"CASE WHEN {text} RLIKE '{_WHOLE_NUMBER}' THEN try_cast({text} AS BIGINT) END"
 
 
@@ -126,11 +109,6 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE_TEXT), text.try_cast("date"))
 
 
-def parse_whole_number(text: Column) -> Column:
-    """Whole-number text to BIGINT; null when not a 64-bit whole number."""
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
-
-
 def parse_padded_int(text: Column) -> Column:
     """Integer text, optionally padded with blanks, to a 32-bit INT; null when
     it is not one (the rule the legacy staging step applied to sizes)."""

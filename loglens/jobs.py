@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from loglens.operators.joins import clean_lookup
-from loglens.operators.parsing import classify_lines, parsed_records, quarantined_lines, raw_split
+from loglens.operators.parsing import classify_lines, parsed_records, quarantined_lines, raw_split, raw_typed
 from loglens.operators.staging import staged_records, staging_quarantine as _staging_quarantine
 from loglens.plans import approx as A
 from loglens.plans import incremental as I
 from loglens.plans import pipelines as P
 from loglens.plans import reports as R
 from loglens.plans import staging_reports as S
+from loglens.plans import usage as U
 from loglens.schema import (
     RAW_FIELDS,
     RECORD_COLUMNS,
@@ -447,3 +448,29 @@ def late_lines_by_file(spark: SparkSession, base: str) -> DataFrame:
 def mirror_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     """Downloads, bytes and distinct clients per mirror and date."""
     return R.mirror_daily_counts(records(spark, base, extra=("log_file",)))
+
+
+def client_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Bursts of downloads per date and client, to tell installs by hand from scripts."""
+    return U.client_sessions(records(spark, base), new_path(spark, "client_sessions"))
+
+
+def version_upgrade_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Days from a version's first download until most downloads were of it."""
+    return U.version_upgrade_lag(records(spark, base))
+
+
+def trending_packages(spark: SparkSession, base: str) -> DataFrame:
+    """For each date, the ten packages that grew most over the week before."""
+    return U.trending_packages(records(spark, base), new_path(spark, "trending_packages"))
+
+
+def package_associations(spark: SparkSession, base: str) -> DataFrame:
+    """Packages that the same clients fetch on the same day."""
+    return U.package_associations(records(spark, base), new_path(spark, "package_associations"))
+
+
+def staging_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Per date, what the staging folder lacks of the log or holds too often."""
+    logged = raw_typed(raw_split(tables.log_lines(spark, base))).filter("size_ok")
+    return U.staging_reconciliation(logged, staged(spark, base))

@@ -38,13 +38,6 @@ def size_stats(df: DataFrame, *keys: str, size: str = "size", total_bytes: bool
     return df.groupBy(*keys).agg(*size_stats_columns(size, total_bytes))
 
 
-def last_value_by(df: DataFrame, key: str, value: str, order: str, name: str | None = None) -> DataFrame:
-    """One value per key: the ``value`` on the row with the largest ``order``
-    (the last in log order wins, not the largest value). A distributed
-    aggregate, so the result does not depend on how the input is split."""
-    return df.groupBy(key).agg(F.max_by(F.col(value), F.col(order)).alias(name or f"last_{value}"))
-
-
 def top_k_per_group(
     df: DataFrame,
     groups: Sequence[str],
@@ -83,15 +76,6 @@ def share_within(df: DataFrame, groups: Sequence[str], count: str, name: str = "
     return df.withColumn(name, F.col(count) / F.sum(count).over(w))
 
 
-def distinct_rows(df: DataFrame, columns: Sequence[str], order: str, first: str, copies: str = "copies") -> DataFrame:
-    """Collapse rows equal in all ``columns`` (nulls equal to nulls) to one row
-    with the number of ``copies`` and the smallest ``order`` value as ``first``."""
-    return df.groupBy(*columns).agg(
-        F.min(order).alias(first),
-        F.count(F.lit(1)).alias(copies),
-    )
-
-
 def output_partitions(df: DataFrame) -> int:
     """How many partitions a full shuffle of ``df`` should use: at least as
     many as its input splits, so output partitions stay split-sized however

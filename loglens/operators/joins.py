@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from loglens.functions.text import BLANKS
 
-# Largest lookup, in rows, that is shipped to every task as a broadcast.
-# Beyond it the join falls back to a shuffled (sort-merge) join.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def clean_lookup(lookup: DataFrame, key: str, value: str) -> DataFrame:
     """Trim keys and values of blanks and profile each key.
@@ -44,27 +40,13 @@ def unique_lookup(lookup: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    left_key: str,
-    right_key: str,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Left outer, many-to-one join of ``facts`` with a unique-key ``lookup``.
 
-    Misses keep their row with nulls. The lookup is broadcast only after a
-    row count proves it small; otherwise Spark shuffles both sides.
+    Misses keep their row with nulls. Spark broadcasts the lookup if its size
+    in bytes is small, and shuffles both sides otherwise.
     """
-    size = lookup.count()
-    right = F.broadcast(lookup) if size <= max_broadcast_rows else lookup
-    cond = facts[left_key] == right[right_key]
-    return facts.join(right, cond, "left").drop(right[right_key])
-
-
-def anti_lookup(facts: DataFrame, lookup: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Rows of ``facts`` whose key has no row in ``lookup``."""
-    return facts.join(lookup, facts[left_key] == lookup[right_key], "left_anti")
+    return facts.join(lookup, facts[left_key] == lookup[right_key], "left").drop(lookup[right_key])
 
 
 # DuckDB statement computing ``clean_lookup`` over the ``country_names`` table.

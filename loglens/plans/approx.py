@@ -8,10 +8,9 @@
 * Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``) with
   accuracy 10,000: every returned value is a real size whose rank is within
   n / 10,000 of the requested rank.
-* Heavy hitters come from a partially aggregated count per package: each
-  task keeps one counter per package it sees (a bounded set: the package
-  universe, not the rows), merges them in one shuffle, and the share
-  threshold is taken against the total count of the same pass.
+* Heavy hitters come from Spark's frequent-items sketch (``approx_top_k``),
+  which tracks a fixed number of packages however many there are. Counts are
+  never too low, and too high by less than 0.1% of all downloads.
 
 All are single aggregates with map-side combine; sketches merge across tasks,
 so no group is ever collected in one place.
@@ -19,6 +18,8 @@ so no group is ever collected in one place.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 HLL_LG_K = 14
 # Accuracy parameter of the quantile summaries (rank error <= n / accuracy).
 QUANTILE_ACCURACY = 10_000
+# Packages that the frequent-items sketch tracks.
+TRACKED_PACKAGES = 10_000
 
 
 def _distinct_estimate(c, lg_k: int):
@@ -54,19 +57,15 @@ def approx_size_quantiles(
     return agg.select("date", "n_sizes", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def approx_top_packages(records: DataFrame, support: float = 0.01) -> DataFrame:
+def approx_top_packages(records: DataFrame, support: float = 0.01, tracked: int = TRACKED_PACKAGES) -> DataFrame:
     """Packages holding at least ``support`` of the records with a package,
-    with their download counts.
-
-    ``n`` (records with a non-null package) is a scalar subquery over the
-    same per-package counts, so Spark computes the counts once and reuses
-    that shuffle for both.
-    """
-    counts = records.filter(F.col("package").isNotNull()).groupBy("package").agg(
-        F.count(F.lit(1)).alias("est_downloads")
+    with their estimated download counts, from one pass in bounded memory."""
+    most = math.ceil(2 / support)
+    found = records.filter(F.col("package").isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(package, {most}, {tracked})").alias("top")
     )
-    n = counts.agg(F.sum("est_downloads")).scalar()
-    return counts.filter(F.col("est_downloads") >= F.lit(support) * n)
+    each = found.select("n", F.inline("top").alias("package", "est_downloads"))
+    return each.filter(F.col("est_downloads") >= F.lit(support) * F.col("n")).drop("n")
 
 
 def approx_package_reach(records: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:

@@ -7,6 +7,7 @@ run picks up exactly where the last committed batch ended.
 
 Tables kept per job, in a catalog database:
 
+* ``<name>`` — a view of the current report, committed batches only.
 * ``<name>_versions`` — the report after each committed batch, partitioned by
   ``version``. A batch writes its partition with dynamic partition overwrite,
   so retrying a batch replaces its own partition and nothing else.
@@ -35,7 +36,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.functions.classify import size_class
-from loglens.operators.joins import MAX_BROADCAST_ROWS
 from loglens.operators.parsing import PARSED_LOG_SQL_PREFIX, parsed_records, quarantined_lines
 from loglens.schema import RECORD_COLUMNS
 from loglens.session import materialize
@@ -76,21 +76,10 @@ class Ledger:
 def _pending(lines: DataFrame, ledger: Ledger) -> DataFrame:
     """Lines of files not yet in the ledger.
 
-    The ledger holds one row per file, so it is broadcast into the anti join
-    once a count shows it is small; lines are then never shuffled by file
-    (one file may hold a large share of all lines).
+    A file without a landing time counts as the oldest.
     """
-    done = ledger.files().select("log_file")
-    if done.count() <= MAX_BROADCAST_ROWS:
-        done = F.broadcast(done)
-    return lines.join(done, "log_file", "left_anti")
-
-
-def _batches(files: DataFrame) -> list[str]:
-    """Distinct landing times of ``files``, oldest first, as text. Only file
-    metadata reaches the driver, never log lines."""
-    stamps = files.select(F.col("landed_at").cast("string").alias("t")).distinct()
-    return [r[0] for r in stamps.orderBy("t").collect()]
+    landed = F.coalesce("landed_at", F.lit("1970-01-01").cast("timestamp_ntz"))
+    return lines.withColumn("landed_at", landed).join(ledger.files().select("log_file"), "log_file", "left_anti")
 
 
 def _between(first: str, last: str):
@@ -99,15 +88,27 @@ def _between(first: str, last: str):
     return (ts >= F.lit(first).cast("timestamp_ntz")) & (ts <= F.lit(last).cast("timestamp_ntz"))
 
 
-def _commit_groups(stamps: list[str], max_batches: int | None, commit_every: int | None) -> list[list[str]]:
-    """Split pending batches (oldest first) into the groups committed
-    together: all of them by default, or ``commit_every`` at a time."""
+def _commit_groups(files: DataFrame, max_batches: int | None, commit_every: int | None) -> list[tuple[str, str, int]]:
+    """First and last landing time and number of batches of each group that is
+    committed together, oldest first: one group of all pending batches by
+    default, else groups of ``commit_every``."""
+    if max_batches is None and commit_every is None:
+        ends = files.agg(F.min("landed_at").cast("string"), F.max("landed_at").cast("string"), F.count_distinct("landed_at"))
+        first, last, n = ends.first()
+        return [(first, last, n)] if n else []
+    pending = files.select("landed_at").distinct().orderBy("landed_at")
     if max_batches is not None:
-        stamps = stamps[:max_batches]
-    if not stamps:
-        return []
-    step = commit_every or len(stamps)
-    return [stamps[i : i + step] for i in range(0, len(stamps), step)]
+        pending = pending.limit(max_batches)
+    stamps = [r[0] for r in pending.select(F.col("landed_at").cast("string")).collect()]
+    step = commit_every or max(1, len(stamps))
+    groups = [stamps[i : i + step] for i in range(0, len(stamps), step)]
+    return [(g[0], g[-1], len(g)) for g in groups]
+
+
+def _publish(view: str, columns: str, storage: str, committed: str, ledger: Ledger) -> None:
+    """A view of the rows whose batch is committed, for all who read the table."""
+    latest = f"(SELECT coalesce(max(version), 0) FROM {ledger.table})"
+    ledger.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {columns} FROM {storage} WHERE {committed} {latest}")
 
 
 def _insert_partition(df: DataFrame, table: str, column: str, value: int) -> None:
@@ -129,7 +130,8 @@ class MergedReport:
     ``delta`` aggregates parsed records into partial state, grouped by the
     extra keys it is given and the report's keys; ``combine`` re-aggregates a
     union of partial states (previous version plus batch) into one row per
-    key; ``finish`` turns state into the published report.
+    key; ``published`` has the report's columns, as SQL over the state. The
+    view ``<database>.<name>`` shows the report as of the last committed batch.
     """
 
     spark: SparkSession
@@ -139,7 +141,7 @@ class MergedReport:
     state_schema: T.StructType
     delta: Callable[[DataFrame, Sequence[str]], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
-    finish: Callable[[DataFrame], DataFrame]
+    published: str
     work_root: str
 
     @property
@@ -160,6 +162,7 @@ class MergedReport:
             schema = T.StructType(list(self.state_schema.fields) + [T.StructField("version", T.IntegerType())])
             empty = self.spark.createDataFrame([], schema)
             empty.write.format("parquet").partitionBy("version").saveAsTable(self.versions_table)
+        _publish(f"{self.database}.{self.name}", self.published, self.versions_table, "version =", self.ledger)
 
     def state(self, version: int | None = None) -> DataFrame:
         v = self.ledger.committed_version() if version is None else version
@@ -167,7 +170,7 @@ class MergedReport:
 
     def current(self) -> DataFrame:
         """The published report as of the last committed batch."""
-        return self.finish(self.state())
+        return self.spark.table(f"{self.database}.{self.name}")
 
     def run(self, lines: DataFrame, max_batches: int | None = None, commit_every: int | None = None) -> int:
         """Merge pending batches oldest first; returns how many were merged.
@@ -187,8 +190,8 @@ class MergedReport:
         version = ledger.committed_version()
         state = self.state(version)
         done = 0
-        for group in _commit_groups(_batches(files), max_batches, commit_every):
-            window = _between(group[0], group[-1])
+        for first, last, batches in _commit_groups(files, max_batches, commit_every):
+            window = _between(first, last)
             batch = deltas.filter(window).select(*self.state_columns)
             merged = self.combine(state.unionByName(batch)).select(*self.state_columns)
             merged = materialize(merged, self._scratch("state"))
@@ -196,7 +199,7 @@ class MergedReport:
             ledger.record(files.filter(window), version + 1)
             version += 1
             state = merged
-            done += len(group)
+            done += batches
         return done
 
     def _scratch(self, what: str) -> str:
@@ -223,7 +226,7 @@ def size_class_merge(spark: SparkSession, database: str, work_root: str, name: s
         return states.groupBy("country", "download_type").agg(F.sum("total_downloads").alias("total_downloads"))
 
     return MergedReport(
-        spark, database, name, ("country", "download_type"), _CLASS_STATE, delta, combine, lambda s: s, work_root
+        spark, database, name, ("country", "download_type"), _CLASS_STATE, delta, combine, "* EXCEPT (version)", work_root
     )
 
 
@@ -264,26 +267,19 @@ def daily_merge(spark: SparkSession, database: str, work_root: str, name: str =
             F.sum("n_sizes").alias("n_sizes"),
         )
 
-    def finish(state: DataFrame) -> DataFrame:
-        return state.select(
-            "date",
-            "total_downloads",
-            "min_size",
-            "max_size",
-            (F.col("sum_size").cast("double") / F.col("n_sizes")).alias("avg_size"),
-        )
-
-    return MergedReport(spark, database, name, ("date",), _DAILY_STATE, delta, combine, finish, work_root)
+    published = "date, total_downloads, min_size, max_size, CAST(sum_size AS DOUBLE) / nullif(n_sizes, 0) AS avg_size"
+    return MergedReport(spark, database, name, ("date",), _DAILY_STATE, delta, combine, published, work_root)
 
 
 @dataclass
 class IncrementalLoad:
     """Append whole log files to a managed table of parsed records.
 
-    Records go to ``<name>`` partitioned by ``batch``, malformed lines to
-    ``<name>_quarantine``; a batch's partitions are written with dynamic
-    overwrite and committed by its ledger rows. Readers see committed batches
-    only, so a file is never visible half loaded.
+    Records go to ``<name>_batches``, malformed lines to
+    ``<name>_quarantine_batches``, both partitioned by ``batch``; a batch's
+    partitions are replaced as a whole and committed by its ledger rows. The
+    views ``<name>`` and ``<name>_quarantine`` show committed batches only, so a
+    file is never visible half loaded.
     """
 
     spark: SparkSession
@@ -305,12 +301,11 @@ class IncrementalLoad:
 
     def ensure(self, lines: DataFrame) -> None:
         self.ledger.ensure()
-        if not self.spark.catalog.tableExists(self.table):
-            empty = self._records(lines.limit(0)).withColumn("batch", F.lit(0).cast("int")).limit(0)
-            empty.write.format("parquet").partitionBy("batch").saveAsTable(self.table)
-        if not self.spark.catalog.tableExists(self.quarantine_table):
-            empty = quarantined_lines(lines.limit(0)).withColumn("batch", F.lit(0).cast("int")).limit(0)
-            empty.write.format("parquet").partitionBy("batch").saveAsTable(self.quarantine_table)
+        for view, rows in ((self.table, self._records), (self.quarantine_table, quarantined_lines)):
+            if not self.spark.catalog.tableExists(f"{view}_batches"):
+                empty = rows(lines.limit(0)).withColumn("batch", F.lit(0).cast("int")).limit(0)
+                empty.write.format("parquet").partitionBy("batch").saveAsTable(f"{view}_batches")
+            _publish(view, "* EXCEPT (batch)", f"{view}_batches", "batch <=", self.ledger)
 
     @staticmethod
     def _records(lines: DataFrame) -> DataFrame:
@@ -330,19 +325,18 @@ class IncrementalLoad:
         )
         version = ledger.committed_version()
         done = 0
-        for group in _commit_groups(_batches(files), max_batches, commit_every):
-            window = _between(group[0], group[-1])
+        for first, last, batches in _commit_groups(files, max_batches, commit_every):
+            window = _between(first, last)
             batch = pending.filter(window)
-            _insert_partition(self._records(batch), self.table, "batch", version + 1)
-            _insert_partition(quarantined_lines(batch), self.quarantine_table, "batch", version + 1)
+            _insert_partition(self._records(batch), f"{self.table}_batches", "batch", version + 1)
+            _insert_partition(quarantined_lines(batch), f"{self.quarantine_table}_batches", "batch", version + 1)
             ledger.record(files.filter(window), version + 1)
             version += 1
-            done += len(group)
+            done += batches
         return done
 
     def current(self) -> DataFrame:
-        committed = self.ledger.committed_version()
-        return self.spark.table(self.table).filter(F.col("batch") <= committed).drop("batch")
+        return self.spark.table(self.table)
 
 
 # DuckDB statements for the state after all batches: the same as the

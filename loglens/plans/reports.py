@@ -164,16 +164,19 @@ def package_first_seen(records: DataFrame) -> DataFrame:
     """First and last (date, time) each package version was downloaded.
 
     Dates are fixed-width ``yyyy-mm-dd`` text, so the smallest
-    ``date + ' ' + time`` string is the smallest (date, time) pair.
+    ``date + ' ' + time`` string is the smallest (date, time) pair. Rows are
+    first counted per time, which a hash aggregate can do.
     """
     stamp = F.when(F.col("time").isNotNull(), F.concat(F.col("date").cast("string"), F.lit(" "), F.col("time")))
     return (
         records.filter(F.col("package").isNotNull())
+        .groupBy("package", "version", "date", "time")
+        .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("package", "version")
         .agg(
             F.min(stamp).alias("first_seen"),
             F.max(stamp).alias("last_seen"),
-            F.count(F.lit(1)).alias("total_downloads"),
+            F.sum("n").alias("total_downloads"),
         )
     )
 
@@ -332,13 +335,13 @@ PLATFORM_COUNTS_SQL = _P + (
     "SELECT r_version, r_arch, r_os, count(*) AS total_downloads FROM parsed_log GROUP BY 1, 2, 3"
 )
 
-_CLOCK = "^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+VALID_CLOCK = "^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 
 def hourly_counts(records: DataFrame) -> DataFrame:
     """Downloads and bytes per date and hour of day (valid HH:mm:ss only)."""
     return (
-        records.filter(F.col("time").rlike(_CLOCK))
+        records.filter(F.col("time").rlike(VALID_CLOCK))
         .select("date", F.substring("time", 1, 2).cast("int").alias("hour"), "size")
         .groupBy("date", "hour")
         .agg(F.count(F.lit(1)).alias("total_downloads"), F.sum("size").alias("total_bytes"))
@@ -382,7 +385,7 @@ PACKAGE_DAILY_COUNTS_SQL = _P + (
 
 def last_value_lookup(records: DataFrame) -> DataFrame:
     """Per country, the ip_id of its record with the largest line_id."""
-    return records.groupBy("country").agg(F.max_by("ip_id", "line_id").alias("last_ip_id"))
+    return country_totals_with_last_client(records).select("country", "last_ip_id")
 
 
 LAST_VALUE_LOOKUP_SQL = _P + (
@@ -394,14 +397,19 @@ def country_totals_with_last_client(records: DataFrame) -> DataFrame:
     """Per country: downloads and the client number of its last line.
 
     The legacy job built a code → last-client map and joined the per-country
-    counts to it. Both sides come from the same grouping of the same rows, so
-    here they come out of one aggregate: one shuffle, no join, and by
-    construction exactly one row per country.
+    counts to it. Both sides come from the same rows, so here one aggregate
+    gives both, without a join and with exactly one row per country. Rows are
+    first counted per client: these figures fit a hash aggregate, while text
+    taken by the largest line would make Spark sort all rows.
     """
-    return records.groupBy("country").agg(
-        F.max_by("ip_id", "line_id").alias("last_ip_id"),
-        F.count(F.lit(1)).alias("total_downloads"),
-    )
+    return last_by_line(records, ["country"], "ip_id")
+
+
+def last_by_line(rows: DataFrame, keys: list[str], client: str) -> DataFrame:
+    """Per key, ``last_ip_id``, the client on the row with the largest
+    ``line_id``, and ``total_downloads``."""
+    clients = rows.groupBy(*keys, client).agg(F.max("line_id").alias("last"), F.count(F.lit(1)).alias("n"))
+    return clients.groupBy(*keys).agg(F.max_by(client, "last").alias("last_ip_id"), F.sum("n").alias("total_downloads"))
 
 
 COUNTRY_TOTALS_WITH_LAST_CLIENT_SQL = _P + (

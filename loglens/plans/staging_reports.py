@@ -9,8 +9,6 @@ the values that cannot be read.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,15 +68,15 @@ STAGED_DAILY_REPORT_DISTINCT_SQL = _S + (
 def compact_staging(staged: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
     """Write one copy of each staged record as a new staging folder.
 
-    The distinct records are first saved (with ``first_rec_id`` and
-    ``copies``) under ``<out_dir>/_work``, then written as JSON Lines to
+    The distinct records are saved as Parquet (with ``first_rec_id`` and
+    ``copies``) in ``<out_dir>/copies``, and as JSON Lines in
     ``<out_dir>/staging``. The source folder is only read, never changed,
     so it stays valid until the new one is complete.
     Returns the distinct records with their copy counts.
     """
     dedup = distinct_staged(staged).select("first_rec_id", "copies", *RAW_FIELDS)
-    saved = materialize(dedup, f"{out_dir}/_work/dedup-{uuid.uuid4().hex[:12]}")
-    sinks.write_json(saved.orderBy("first_rec_id").select(*RAW_FIELDS), f"{out_dir}/staging", mode)
+    saved = materialize(dedup, f"{out_dir}/copies")
+    sinks.write_json(saved.select(*RAW_FIELDS), f"{out_dir}/staging", mode)
     return saved
 
 

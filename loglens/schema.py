@@ -65,9 +65,6 @@ RAW_TYPED_SCHEMA = T.StructType(
     ]
 )
 
-# Raw dialect with every field as text.
-RAW_STRING_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in RAW_FIELDS])
-
 # The input table of raw log lines.
 LOG_LINES_SCHEMA = T.StructType(
     [

@@ -44,10 +44,6 @@ def write_text(lines: DataFrame, path: str, mode: str = "errorifexists") -> None
     lines.write.mode(_check_mode(mode)).text(path)
 
 
-def read_text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path)
-
-
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write JSON Lines part files. Null fields are left out of each object."""
     df.write.mode(_check_mode(mode)).json(path)

@@ -10,8 +10,8 @@ micro-batches are done, so a restart neither loses nor double counts input.
 * Aggregating jobs run in ``update`` mode: every micro-batch writes the
   current totals of the keys it touched; reading keeps, per key, the row of
   the newest micro-batch (``read_upserts``).
-* ``stage_stream`` writes parsed records as JSON Lines and malformed lines to
-  a quarantine folder, both per micro-batch.
+* ``stage_stream`` writes parsed records and malformed lines as JSON Lines,
+  split by kind, per micro-batch.
 * ``hourly_windows`` closes event-time hours after a lateness allowance
   (a watermark) in ``append`` mode; records later than that are dropped.
 
@@ -40,7 +40,7 @@ def line_stream(
     spark: SparkSession,
     source_dir: str,
     glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
 ) -> DataFrame:
     """A stream of log lines from Parquet files landing in ``source_dir``.
 
@@ -183,27 +183,23 @@ def distinct_downloads(stream: DataFrame, out_dir: str, checkpoint: str) -> Data
 def stage_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Stage parsed records as JSON Lines, exactly once across restarts.
 
-    Each micro-batch writes ``<out_dir>/staging/batch_id=<n>`` (records) and
-    ``<out_dir>/quarantine/batch_id=<n>`` (malformed lines with a reason).
-    Returns the staging folder read back.
+    Each micro-batch is written in one pass as ``<out_dir>/batch_id=<n>``, split
+    by ``kind``: ``valid`` has the records, ``malformed`` the other lines with
+    their reason. Returns the valid records read back.
     """
-    spark = stream.sparkSession
-    classified = classify_lines(stream, keep=("line_id", "log_file", "value")).filter(
-        F.col("kind").isin(KIND_VALID, KIND_MALFORMED)
-    )
+    classified = classify_lines(stream, keep=("line_id", "log_file", "value"))
+    bad = F.col("kind") == KIND_MALFORMED
+    # Nulls aren't written as JSON, so each kind has its own fields only.
+    aside = [F.when(bad, F.col(c)).alias(c) for c in ("log_file", "value", "reason")]
+    lines = classified.filter(F.col("kind").isin(KIND_VALID, KIND_MALFORMED)).select(*RECORD_COLUMNS, *aside, "kind")
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        try:
-            valid = df.filter(F.col("kind") == KIND_VALID).select(*RECORD_COLUMNS)
-            valid.write.mode("overwrite").json(f"{out_dir}/staging/{BATCH}={batch_id}")
-            bad = df.filter(F.col("kind") == KIND_MALFORMED).select("line_id", "log_file", "value", "reason")
-            bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{BATCH}={batch_id}")
-        finally:
-            df.unpersist()
-
-    run_to_end(classified, write, checkpoint, "append")
-    return _read_batches(spark, f"{out_dir}/staging", RECORD_SCHEMA, "json").select(*RECORD_COLUMNS)
+        df.write.mode("overwrite").partitionBy("kind").json(f"{out_dir}/{BATCH}={batch_id}")
+
+    run_to_end(lines, write, checkpoint, "append")
+    schema = T.StructType([*RECORD_SCHEMA.fields, T.StructField("kind", T.StringType())])
+    staged = _read_batches(stream.sparkSession, out_dir, schema, "json")
+    return staged.filter(F.col("kind") == KIND_VALID).select(*RECORD_COLUMNS)
 
 
 QUARANTINE_SCHEMA = T.StructType(

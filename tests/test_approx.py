@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from loglens import jobs
 from loglens.plans import approx as A
@@ -60,5 +61,10 @@ def test_top_packages_report_heavy_hitters(spark, base):
     assert all(abs(top[p] - counts[p]) <= 0.001 * n for p in top)
 
 
+def test_top_packages_among_many_more_than_are_tracked(spark):
+    rows = spark.range(200_000).select(F.when(F.col("id") % 50 == 0, "often").otherwise(F.col("id").cast("string")).alias("package"))
+    assert [tuple(r) for r in A.approx_top_packages(rows).collect()] == [("often", pytest.approx(4000, abs=200))]
+
+
 def test_sketch_parameters():
     assert A.HLL_LG_K >= 12 and A.QUANTILE_ACCURACY >= 100

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from loglens import jobs
@@ -71,3 +72,27 @@ def test_incremental_load_every_record_once(spark, small, scratch):
     assert same_rows(_rows(got), _rows(expected))
     bad = spark.table(load.quarantine_table)
     assert bad.count() == quarantined_lines(lines).count()
+
+
+def test_rows_of_a_stopped_load_stay_hidden(spark, small, scratch, monkeypatch):
+    lines = tables.log_lines(spark, small)
+    load = I.IncrementalLoad(spark, new_database(spark, "h"), "downloads", scratch)
+    merged = I.size_class_merge(spark, new_database(spark, "h"), scratch)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(I.Ledger, "record", stop)
+        for job in (load, merged):
+            with pytest.raises(InterruptedError):
+                job.run(lines)
+    assert spark.table(f"{load.table}_batches").count() > 0
+    assert spark.sql(f"SELECT * FROM {load.table}").count() == 0
+    assert spark.sql(f"SELECT * FROM {load.quarantine_table}").count() == 0
+    assert merged.current().count() == 0
+    load.run(lines, max_batches=1)
+    load.run(lines)
+    merged.run(lines)
+    assert sorted(r.line_id for r in load.current().collect()) == sorted(r.line_id for r in parsed_records(lines).collect())
+    assert same_rows(_rows(merged.current()), _rows(R.size_class_summary(parsed_records(lines))))

@@ -58,12 +58,11 @@ def test_lookup_join_broadcasts_small_lookup(spark, small):
     names = unique_lookup(tables.country_names(spark, small), "country_code", "country_name")
     plan = _plan(lookup_join(counts, names, "country", "country_code"))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    # Above the bound the hint is not given; with automatic broadcasts off,
-    # Spark then shuffles both sides.
+    # A lookup over the limit in bytes isn't broadcast: both sides are shuffled.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(lookup_join(counts, names, "country", "country_code", max_broadcast_rows=0))
+        plan = _plan(lookup_join(counts, names, "country", "country_code"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
@@ -89,3 +88,14 @@ def test_filters_on_input_columns_reach_the_scan(spark, small):
     records = jobs.records(spark, small).filter("line_id < 10")
     plan = records._jdf.queryExecution().executedPlan().toString()
     assert "LessThan(line_id,10)" in plan
+
+
+@pytest.mark.parametrize("report", [R.last_value_lookup, R.country_totals_with_last_client, R.package_first_seen])
+def test_text_results_do_not_sort_all_rows(spark, small, report):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(report(jobs.records(spark, small)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    first = [line for line in plan.splitlines() if "Aggregate(" in line][-1]
+    assert "HashAggregate(" in first
