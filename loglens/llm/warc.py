@@ -8,8 +8,11 @@ import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import chain, takewhile
+from tempfile import SpooledTemporaryFile
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,8 +25,12 @@ from loglens.llm.tokens import slices
 from loglens.session import materialize, new_path
 
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/"
-CANDIDATE = re.compile(rb"\x1f\x8b\x08|WARC/\d\.\d\r\n")
-CHUNK = 1 << 20
+VERSION_LINE = re.compile(rb"WARC/\d\.\d\r\n")
+#: Where a member or a record may begin.
+CANDIDATE = re.compile(rb"\x1f\x8b\x08|" + VERSION_LINE.pattern)
+CHUNK, STEP = 1 << 20, 1 << 16
+#: What a member holds is kept on disk beyond this size.
+IN_MEMORY = 32 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -106,50 +113,64 @@ class Damage(Exception):
     """Why no record can be read at a place."""
 
 
-class Archive:
-    """Reads an archive in chunks, plain or compressed."""
+class Source:
+    """Reads an archive, or what a member of it holds, in chunks."""
 
-    def __init__(self, path: str):
-        system, local = filesystem(path)
-        self._file = system.open_input_file(local)
-        self.size = self._file.size()
+    def __init__(self, file: BinaryIO, size: int):
+        self._file, self.size = file, size
         self._start, self._data = 0, b""
 
     def read(self, start: int, length: int) -> bytes:
+        length = min(length, self.size - start)
         if not (self._start <= start and start + length <= self._start + len(self._data)):
-            self._start, self._data = start, self._file.read_at(min(max(length, CHUNK), self.size - start), start)
-        return self._data[start - self._start :][:length]
+            self._file.seek(start)
+            self._start, self._data = start, self._file.read(min(max(length, CHUNK), self.size - start))
+        return self._data[start - self._start : start - self._start + length]
 
-    def next_candidate(self, start: int) -> int:
-        """Where the next member or version line seems to begin."""
+    def find(self, pattern: re.Pattern[bytes], start: int) -> int:
+        """Where the next match of a candidate pattern begins."""
         while start < self.size:
             chunk = self.read(start, CHUNK)
-            if found := CANDIDATE.search(chunk):
+            if found := pattern.search(chunk):
                 return start + found.start()
             start += max(1, len(chunk) - 9) if start + len(chunk) < self.size else len(chunk)
         return self.size
 
-    def records_at(self, start: int) -> tuple[list[dict], int]:
-        """The records that begin at a place, and where the next ones begin."""
-        if self.read(start, 3) != MEMBER:
-            found, length = parse(lambda a, n: self.read(start + a, n))
-            return [found], start + length
-        member, at, content = zlib.decompressobj(31), start, []
-        while not member.eof:
+    def unpack(self, start: int) -> tuple[Source, int, str | None]:
+        """What a member holds, as far as it can be decompressed; where it ends;
+        and what is wrong with it. Large contents are kept on disk."""
+        content, stream, at, step, problem = SpooledTemporaryFile(IN_MEMORY), zlib.decompressobj(31), start, STEP, None
+        while not stream.eof:
             if at >= self.size:
-                raise Damage("member is cut off")
-            chunk = self.read(at, 1 << 16)
+                problem = "member is cut off"
+                break
+            before, chunk = stream.copy(), self.read(at, step)
             try:
-                content.append(member.decompress(chunk))
-            except zlib.error as error:
-                raise Damage("member fails its check") from error
-            at += len(chunk) - len(member.unused_data)
-        data, begin, records = b"".join(content), 0, []
-        while begin < len(data):
-            found, length = parse(lambda a, n, begin=begin: data[begin + a :][:n])
-            records.append(found)
-            begin += length
-        return records, at
+                content.write(stream.decompress(chunk))
+            except zlib.error:
+                if step == 1:
+                    problem = "member fails its check"
+                    break
+                # The error took the good part of the chunk with it: once more, byte by byte.
+                stream, step = before, 1
+                continue
+            at += len(chunk) - len(stream.unused_data)
+        return Source(content, content.tell()), at, problem
+
+    def packed_end(self, start: int, length: int) -> int:
+        """Where the bytes end that hold the first ``length`` bytes of a member's content."""
+        stream, at, step = zlib.decompressobj(31), start, STEP
+        while length > 0:
+            before = stream.copy() if step > 1 else stream
+            try:
+                size = len(stream.decompress(self.read(at, step)))
+            except zlib.error:
+                size = length
+            if step > 1 and size >= length:
+                stream, step = before, 1
+            else:
+                length, at = length - size, at + step
+        return at
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -157,20 +178,23 @@ def _fields(head: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
 
 
-def parse(read) -> tuple[dict, int]:
-    """The record that ``read(start, length)`` gives from 0 on, and its length."""
-    if read(0, 5) != VERSION:
+def parse(source: Source, start: int, doubt: str | None = None) -> tuple[list[dict], int, None]:
+    """The record that begins at a place, as ``walk`` wants it. ``doubt`` becomes
+    its ``problem`` if it has no digest to dispel it."""
+    if source.read(start, 5) != VERSION:
         raise Damage("no version line")
-    head = read(0, 1 << 16).partition(b"\r\n\r\n")
+    head = source.read(start, 1 << 16).partition(b"\r\n\r\n")
     fields = _fields(head[0])
     length = fields.get("content-length", "")
     if not head[1] or not re.fullmatch(r"\d{1,15}", length):
         raise Damage("header is damaged")
-    begin, length = len(head[0]) + 4, int(length)
-    block, end = read(begin, length), read(begin + length, 4)
-    if len(block) < length or end != b"\r\n\r\n":
+    begin = start + len(head[0]) + 4
+    end = begin + int(length)
+    if end + 4 > source.size or source.read(end, 4) != b"\r\n\r\n":
         raise Damage("record has another length")
-    if (said := fields.get("warc-block-digest", "")).startswith("sha1:") and said[5:] != digest(block):
+    block = source.read(begin, end - begin)
+    said = fields.get("warc-block-digest", "")
+    if (checked := said.startswith("sha1:")) and said[5:] != digest(block):
         raise Damage("block fails its digest")
     http, parted, payload = block.partition(b"\r\n\r\n") if fields.get("content-type", "").startswith("application/http") else (b"", b"", block)
     result = {
@@ -186,27 +210,81 @@ def parse(read) -> tuple[dict, int]:
         full = _fields(http).get("content-length", "")
         said = fields.get("warc-payload-digest", "")
         result |= {"payload": None, "payload_bytes": int(full) if full.isdigit() else None, "payload_digest": said.rpartition(":")[2] or None}
-    return result, begin + length + 4
+    if doubt and not checked:
+        result["problem"] = doubt
+    return [result], end + 4, None
 
 
-def salvage(path: str) -> Iterator[dict]:
-    """All readable records of an archive in order, and a row with ``problem``
-    for every run of bytes between them that belongs to none."""
-    archive, at, gap, problem = Archive(path), 0, None, None
-    while at < archive.size:
+def walk(source: Source, records_at: Callable, pattern: re.Pattern[bytes]) -> Iterator[tuple[int, int, dict]]:
+    """Begin, end and row of every readable record in order, and a row with only
+    ``problem`` for every run of bytes between them that belongs to none.
+
+    ``records_at`` gives the records at a place, where they end, and what is
+    wrong with the bytes that follow, if that is known.
+    """
+    at, gap, problem = 0, None, None
+    while at < source.size:
         try:
-            records, end = archive.records_at(at)
-        except Damage as damage:
-            gap, problem = (at, str(damage)) if gap is None else (gap, problem)
-            at = archive.next_candidate(at + 1)
+            rows, end, damage = records_at(at)
+        except Damage as error:
+            rows, end, damage = (), at, str(error)
+        if end > at:
+            if gap is not None:
+                yield gap, at, {"problem": problem}
+                gap = None
+            yield from ((at, end, row) for row in rows)
+        if damage is None:
+            at = end
             continue
-        if gap is not None:
-            yield {"path": path, "offset": gap, "length": at - gap, "problem": problem}
-            gap = None
-        yield from ({"path": path, "offset": at, "length": end - at} | r for r in records)
-        at = end
+        if gap is None:
+            gap, problem = end, damage
+        at = source.find(pattern, max(end, at + 1))
     if gap is not None:
-        yield {"path": path, "offset": gap, "length": archive.size - gap, "problem": problem}
+        yield gap, source.size, {"problem": problem}
+
+
+def member_records(archive: Source, start: int) -> tuple[Iterator[dict], int, str | None]:
+    """The records of a member and the gaps between them, as ``walk`` wants them."""
+    content, end, damage = archive.unpack(start)
+
+    def found() -> Iterator[tuple[int, int, dict]]:
+        return walk(content, lambda at: parse(content, at, damage), VERSION_LINE)
+
+    if damage:
+        # Whatever follows the last whole record may belong to another member.
+        whole = max((stop for _, stop, row in found() if "record_id" in row), default=0)
+        if not whole:
+            raise Damage(damage)
+        end = archive.packed_end(start, whole)
+        parts = takewhile(lambda part: part[0] < whole, found())
+    else:
+        parts = found()
+        first = next(parts, None)
+        if first and "record_id" not in first[2] and first[1] == content.size:
+            raise Damage(first[2]["problem"])
+        parts = chain([first] if first else [], parts)
+
+    def rows() -> Iterator[dict]:
+        for begin, stop, row in parts:
+            yield row if "record_id" in row else {"problem": f"{row['problem']} (bytes {begin} to {stop} of the member's content)"}
+
+    return rows(), end, damage
+
+
+def salvage(path: str) -> Iterator[dict]:
+    """All readable records of an archive in order, and a row with ``problem``
+    for every run of bytes between them that belongs to none."""
+    system, local = filesystem(path)
+    file = system.open_input_file(local)
+    archive = Source(file, file.size())
+
+    def records_at(at: int) -> tuple[Iterable[dict], int, str | None]:
+        if archive.read(at, 3) == MEMBER:
+            return member_records(archive, at)
+        return parse(archive, at)
+
+    for begin, end, row in walk(archive, records_at, CANDIDATE):
+        yield {"path": path, "offset": begin, "length": end - begin} | row
 
 
 SCHEMA = pa.schema(
@@ -225,6 +303,11 @@ def read_archives(files: DataFrame) -> DataFrame:
     which a whole record can be read. The bytes between are one row with only
     ``path``, ``offset``, ``length`` and ``problem``, the first check that failed.
 
+    A member can hold many records, which all have its ``offset`` and ``length``.
+    Of a damaged one, all whole records are read, and gaps between them are rows
+    too. A record without a digest, in a member whose checksum does not confirm
+    it, has a ``problem`` besides its other columns.
+
     For a revisit, ``payload`` is null, and ``payload_bytes`` and
     ``payload_digest`` are those of the payload it refers to.
     """

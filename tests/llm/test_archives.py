@@ -1,6 +1,7 @@
 """WARC archives, whole and damaged."""
 
 import gzip
+import random
 
 from loglens.llm import warc
 from loglens.llm.files import write_file
@@ -48,6 +49,44 @@ def test_reader_goes_on_after_damage(spark):
         assert [r["offset"] for r in rows] == sorted(r["offset"] for r in rows)
 
 
+def salvaged(spark, data):
+    rows = list(warc.salvage(write_file(new_path(spark, "salvaged"), "a", ".warc.gz", data)))
+    return [r["record_id"][9:] for r in rows if "record_id" in r], [r for r in rows if "record_id" not in r]
+
+
+def test_damage_inside_a_member_of_many_records(spark):
+    # Made up: noise is hardly compressed, so version lines stand in the compressed bytes too.
+    noise = random.Random(1).randbytes
+    records = [warc.record(f"urn:page:{i}", "u", "2024-01-01T00:00:00Z", noise(30_000)) for i in range(9)]
+    after = gzip.compress(warc.record("urn:page:after", "u", "2024-01-01T00:00:00Z", b"text"))
+    everything = [*"012345678", "after"]
+    for level in (0, 6):
+        whole = gzip.compress(b"".join(records), level)
+        assert salvaged(spark, whole + after) == (everything, [])
+
+        bad = [*records]
+        bad[2] = bad[2][:-40] + b"\x00\xff\x00" + bad[2][-37:]
+        bad[5] = bad[5].replace(b"Content-Length", b"Content-Longth")
+        found, gaps = salvaged(spark, gzip.compress(b"".join(bad), level) + after)
+        assert found == [*"0134678", "after"]
+        assert [g["problem"].partition(" (")[0] for g in gaps] == ["block fails its digest", "header is damaged"]
+
+        cut = whole[: len(whole) * 3 // 4]
+        assert salvaged(spark, cut)[0] == [*"012345"]
+        found, gaps = salvaged(spark, cut + after)
+        assert found == [*"012345", "after"] and len(gaps) == 1
+
+        found, gaps = salvaged(spark, whole[:-8] + b"\x00" * 8 + after)
+        assert found == everything and [g["problem"] for g in gaps] == ["member fails its check"]
+
+
+def test_unconfirmed_records_are_marked(spark):
+    text = warc.record("urn:page:1", "u", "2024-01-01T00:00:00Z", b"text").replace(b"WARC-Block-Digest", b"X-Other")
+    for data, problem in ((gzip.compress(text), None), (gzip.compress(text)[:-8], "member is cut off")):
+        row = next(warc.salvage(write_file(new_path(spark, "unconfirmed"), "a", ".warc.gz", data)))
+        assert (row["payload"], row.get("problem")) == (b"text", problem)
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(none, new_path(spark, "warc"))).count() == 0
