@@ -183,7 +183,9 @@ def parse(source: Source, start: int, doubt: str | None = None) -> tuple[list[di
     its ``problem`` if it has no digest to dispel it."""
     if source.read(start, 5) != VERSION:
         raise Damage("no version line")
-    head = source.read(start, 1 << 16).partition(b"\r\n\r\n")
+    size = STEP
+    while not (head := source.read(start, size).partition(b"\r\n\r\n"))[1] and start + size < source.size:
+        size *= 2
     fields = _fields(head[0])
     length = fields.get("content-length", "")
     if not head[1] or not re.fullmatch(r"\d{1,15}", length):

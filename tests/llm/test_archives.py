@@ -22,6 +22,12 @@ def test_round_trip_with_revisits(spark):
         assert row["payload"] == (payload if holder == page else None)
 
 
+def test_very_long_url(spark):
+    table = spark.createDataFrame([(1, "http://a/" + "ä" * 50_000, "text")], "page_id long, url string, html string")
+    row = warc.read_archives(warc.write_archives(table, new_path(spark, "warc"))).first()
+    assert (row["problem"], row["payload"], row["target_uri"]) == (None, b"text", "http://a/" + "%C3%A4" * 50_000)
+
+
 def test_short_payloads_are_written_again(spark):
     table = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab")], "page_id long, url string, html string")
     rows = warc.read_archives(warc.write_archives(table, new_path(spark, "warc"), least_bytes=3)).collect()
