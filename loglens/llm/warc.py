@@ -25,7 +25,8 @@ from loglens.llm.tokens import slices
 from loglens.session import materialize, new_path
 
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/"
-VERSION_LINE = re.compile(rb"WARC/\d\.\d\r\n")
+VERSION_LINE = re.compile(rb"WARC/\d{1,3}\.\d{1,3}\r\n")
+LONGEST = len(b"WARC/000.000\r\n")
 #: Where a member or a record may begin.
 CANDIDATE = re.compile(rb"\x1f\x8b\x08|" + VERSION_LINE.pattern)
 CHUNK, STEP = 1 << 20, 1 << 16
@@ -133,7 +134,7 @@ class Source:
             chunk = self.read(start, CHUNK)
             if found := pattern.search(chunk):
                 return start + found.start()
-            start += max(1, len(chunk) - 9) if start + len(chunk) < self.size else len(chunk)
+            start += max(1, len(chunk) - LONGEST + 1) if start + len(chunk) < self.size else len(chunk)
         return self.size
 
     def unpack(self, start: int) -> tuple[Source, int, str | None]:

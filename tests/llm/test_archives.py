@@ -55,6 +55,15 @@ def test_reader_goes_on_after_damage(spark):
         assert [r["offset"] for r in rows] == sorted(r["offset"] for r in rows)
 
 
+def test_older_version_lines_are_found(spark):
+    for version in (b"WARC/0.17", b"WARC/0.18", b"WARC/1.0"):
+        whole = warc.record("urn:page:1", "u", "2024-01-01T00:00:00Z", b"text").replace(b"WARC/1.1", version)
+        # Made up: the version line lies across the end of the first chunk that is searched.
+        for before in range(warc.CHUNK - 12, warc.CHUNK + 3):
+            path = write_file(new_path(spark, "older"), "a", ".warc", b"x" * before + whole)
+            assert [(r["offset"], r.get("record_id")) for r in warc.salvage(path)] == [(0, None), (before, "urn:page:1")]
+
+
 def salvaged(spark, data):
     rows = list(warc.salvage(write_file(new_path(spark, "salvaged"), "a", ".warc.gz", data)))
     return [r["record_id"][9:] for r in rows if "record_id" in r], [r for r in rows if "record_id" not in r]
