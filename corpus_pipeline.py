@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import exact, packing, simhash, substrings, toxicity
@@ -16,10 +16,12 @@ from loglens.llm.queries import annotated_categories
 from loglens.session import materialize, new_path
 
 
-def _drop(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows with these ids."""
-    gone = ids.select(F.col("doc_id").alias("gone"))
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+def _drop(docs: DataFrame, gone: DataFrame, text_hash: Column) -> DataFrame:
+    """``docs`` without the rows whose id and ``text_hash`` are the two columns
+    of a row of ``gone``. Other texts with the same id stay."""
+    gone = gone.toDF("gone_id", "gone_hash")
+    hashed = docs.select("*", text_hash.alias("text_hash"))
+    return hashed.join(gone, (F.col("doc_id") == F.col("gone_id")) & (F.col("text_hash") == F.col("gone_hash")), "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,13 +34,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of equal texts, white space aside, the one with the smallest id. Rows
     without an id, and rows that repeat both id and text, stay."""
-    return _drop(docs, exact.exact_groups(docs).where("not kept"))
+    copies = exact.exact_groups(docs).where("not kept").select("doc_id", "text_sha256")
+    return _drop(docs, copies, F.sha2(exact.one_space(F.col("text")), 256))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id. Rows
     without an id stay."""
-    return _drop(docs, simhash.near_groups(docs, words=3, most=3).where("doc_id != component_id"))
+    text_hash = F.xxhash64("text")
+    # The hash goes with the id, so that it names one text. A null id stays null, which is larger than any other.
+    named = docs.select(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", text_hash.alias("text_hash"))).alias("doc_id"), "text")
+    copies = simhash.near_groups(named, words=3, most=3).where("doc_id.doc_id != component_id.doc_id")
+    return _drop(docs, copies.select("doc_id.doc_id", "doc_id.text_hash"), text_hash)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from loglens.llm import exact, simhash, substrings
 from loglens.llm.components import components
 
@@ -124,6 +125,13 @@ def test_rows_without_an_id_and_repeated_rows(spark):
     assert [r["component_id"] for r in simhash.near_groups(docs).collect()] == [1] * 4
 
 
+def test_other_texts_with_the_id_of_a_copy_stay(spark):
+    text, other = " ".join(WORDS[:80]), " ".join(WORDS[100:180])
+    for stage, copy in ((corpus_pipeline.drop_copies, text.replace(" ", "  ")), (corpus_pipeline.drop_near_copies, text.upper())):
+        docs = spark.createDataFrame([(1, text), (2, copy), (2, other), (None, copy)], "doc_id long, text string")
+        assert {tuple(r) for r in stage(spark, docs, "").collect()} == {(1, text), (2, other), (None, copy)}
+
+
 def test_empty_tables(documents):
     none = documents("x").where("doc_id < 0")
     for job in (exact.exact_groups, simhash.near_groups, substrings.remove_repeats):
