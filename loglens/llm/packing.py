@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from loglens.llm.tokens import library_encoder, read_vocabulary, slices
 
 SIZES = (256, 512, 1024, 2048)
+#: Training steps that a task keeps back, to deal its last windows among them.
+HELD = 8
 
 
 class Piece(NamedTuple):
@@ -102,6 +104,19 @@ def deal_steps(windows: list[list[Piece]], step_tokens: int) -> list[int]:
     return dealt.tolist()
 
 
+def hold_back(windows: list[list[Piece]], step_tokens: int) -> tuple[list[list[Piece]], list[list[Piece]]]:
+    """Windows that fill whole steps, and those to be dealt later: ``HELD``
+    steps and what fills none, with as many of each length in proportion."""
+    lengths = np.array([sum(p.length for p in w) for w in windows], np.int64)
+    ready = lengths.sum() // step_tokens - HELD
+    if ready <= 0:
+        return [], windows
+    share = ready * step_tokens / lengths.sum()
+    chosen = np.empty(len(windows), bool)
+    chosen[np.argsort(-lengths, kind="stable")] = np.diff(np.floor(np.arange(len(windows) + 1) * share)) > 0
+    return [w for w, c in zip(windows, chosen, strict=True) if c], [w for w, c in zip(windows, chosen, strict=True) if not c]
+
+
 def pack(
     docs: DataFrame,
     vocabulary: str,
@@ -124,7 +139,8 @@ def pack(
     it; ``length``; ``tokens``, its ids as little-endian unsigned 32-bit
     integers; ``doc_tokens``, the ids of the document; ``sequence_id`` and
     ``offset`` there; ``sequence_tokens``; ``step_id``, a group of sequences
-    for one training step.
+    for one training step. The steps of a task hold nearly equal numbers of
+    tokens, about ``step_tokens`` if it has several.
 
     A null or empty text has only its end id. Rows with a null or repeated id
     are packed as documents of their own. Other columns are ignored. An empty
@@ -144,6 +160,7 @@ def pack(
         encoder = library_encoder(definition)
         first = TaskContext.get().partitionId() << 36
         left: list[Piece] = []
+        held: list[list[Piece]] = []
         sequences = steps = 0
         kind = pa.int64()
 
@@ -167,9 +184,12 @@ def pack(
             for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()), strict=True):
                 left.append(Piece(doc, 0, ids + end, len(ids) // 4 + 1))
             windows, left = fill_windows(left, sizes)
+            windows, held = hold_back(held + windows, step_tokens)
             if windows:
                 yield rows(windows)
         if left:
-            yield rows([left])
+            held.append(left)
+        if held:
+            yield rows(held)
 
     return selected.mapInArrow(run, schema)

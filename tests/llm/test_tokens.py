@@ -73,6 +73,17 @@ def test_steps_are_balanced():
     assert len(tokens) > 3 and tokens.max() - tokens.min() <= 2048
 
 
+def test_steps_of_a_whole_task_are_balanced(documents, vocabulary):
+    # More text than is packed at a time.
+    texts = ["some words of a text " * (n % 700) for n in range(700)]
+    rows = packing.pack(documents(*texts).coalesce(1), vocabulary, step_tokens=30_000).collect()
+    steps = defaultdict(int)
+    for r in rows:
+        steps[r["step_id"]] += r["length"]
+    assert len(steps) > 2 * packing.HELD
+    assert 27_000 < min(steps.values()) and max(steps.values()) < 33_000
+
+
 def test_wavelet_matrix_answers_like_an_array():
     ids = np.random.default_rng(1).zipf(1.3, 5000).clip(0, 50_256).astype("u4")
     doc_ids, lengths, matrix = tokenstore.from_file(tokenstore.to_file(np.array([4, 9]), np.array([2000, 3000]), ids))
