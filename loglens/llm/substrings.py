@@ -37,6 +37,10 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(33)
 
 
+#: Other values for letters than their bytes.
+OTHER = _mix(np.arange(1, 257, dtype="u8"))
+
+
 class Hasher:
     """Hashes of any span of a sequence, each from two sums."""
 
@@ -67,6 +71,13 @@ class Words:
         self.values = self.letters.span(self.starts, self.stops)
         self.hasher = Hasher(self.values, WORDS)
 
+    @functools.cached_property
+    def second(self) -> Hasher:
+        """A hasher over words that starts from other values for letters, so its
+        hashes are independent of the first one's."""
+        letters = Hasher(OTHER[np.frombuffer(self.data, np.uint8)], LETTERS)
+        return Hasher(letters.span(self.starts, self.stops), WORDS)
+
 
 def _least_of_each(values: np.ndarray, width: int) -> np.ndarray:
     """The position of the first least value in every run of ``width``."""
@@ -85,11 +96,11 @@ def paths(words: Words, window: int) -> tuple[np.ndarray, ...]:
     Each window is marked by the k-mer in it whose hash is least, so equal
     windows have equal marks wherever they stand. Neighbouring windows with the
     same mark make a path. Returns for each path its text, first window,
-    windows, and hashes of the mark and of all its words.
+    windows, hash of the mark, and two independent hashes of all its words.
     """
     total = len(words.starts)
     if total < window:
-        return (*[np.zeros(0, np.int64)] * 3, *[np.zeros(0, "u8")] * 2)
+        return (*[np.zeros(0, np.int64)] * 3, *[np.zeros(0, "u8")] * 3)
     kmers = np.arange(total - MARK + 1)
     hashes = words.hasher.span(kmers, kmers + MARK)
     marks = _least_of_each(hashes, window - MARK + 1)
@@ -98,8 +109,8 @@ def paths(words: Words, window: int) -> tuple[np.ndarray, ...]:
     starts = np.flatnonzero((np.diff(marks, prepend=-1) != 0) | (np.diff(inside, prepend=-2) != 1))
     counts = np.diff(np.append(starts, len(inside)))
     first, mark = inside[starts], marks[starts]
-    content = words.hasher.span(first, first + counts + window - 1)
-    return words.text[first], first - words.first[words.text[first]], counts, hashes[mark], _mix(content + (mark - first).astype("u8"))
+    content, second = (h.span(first, first + counts + window - 1) for h in (words.hasher, words.second))
+    return words.text[first], first - words.first[words.text[first]], counts, hashes[mark], _mix(content + (mark - first).astype("u8")), second
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -110,14 +121,15 @@ def _shared_windows(texts: DataFrame, window: int) -> DataFrame:
     """Runs of windows (``doc_id``, ``copy``, ``first``, ``windows``) whose words
     also stand in a document with a smaller id."""
     spark = texts.sparkSession
+    span = ["mark", "content", "second"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 2 << 20):
-            text, first, counts, mark, content = paths(Words(batch["text"].to_pylist()), window)
-            columns = [batch["doc_id"].take(pa.array(text)), batch["copy"].take(pa.array(text)), pa.array(first), pa.array(counts), _signed(mark), _signed(content)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "copy", "first", "windows", "mark", "content"])
+            text, first, counts, mark, content, second = paths(Words(batch["text"].to_pylist()), window)
+            columns = [batch["doc_id"].take(pa.array(text)), batch["copy"].take(pa.array(text)), pa.array(first), pa.array(counts), _signed(mark), _signed(content), _signed(second)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "copy", "first", "windows", "mark", "content", "second"])
 
-    found = texts.mapInArrow(find, "doc_id long, copy int, first long, windows long, mark long, content long")
+    found = texts.mapInArrow(find, "doc_id long, copy int, first long, windows long, mark long, content long, second long")
     # Marks of one document only are not repeated. They are the most by far.
     # What is joined below is written first each time: only a join of two shuffled
     # inputs can split a mark that very many documents have.
@@ -127,10 +139,10 @@ def _shared_windows(texts: DataFrame, window: int) -> DataFrame:
 
     # Equal paths compact to one, which belongs to the smallest id. Where other
     # paths lead through the same mark, the graph branches.
-    compact = materialize(found.groupBy("mark", "content").agg(F.min("doc_id").alias("owner")), new_path(spark, "compact-paths"))
+    compact = materialize(found.groupBy(*span).agg(F.min("doc_id").alias("owner")), new_path(spark, "compact-paths"))
     branches = compact.groupBy("mark").agg(F.min("owner").alias("least"), F.max("owner").alias("most")).where("least < most").select("mark", F.lit(True).alias("branches"))
     branches = materialize(branches, new_path(spark, "branches"))
-    judged = found.join(compact.join(branches, "mark", "left"), ["mark", "content"]).select(
+    judged = found.join(compact.join(branches, "mark", "left"), span).select(
         "doc_id", "copy", "first", "windows", "mark", (F.col("doc_id") > F.col("owner")).alias("repeated"), "branches"
     )
     judged = materialize(judged.where("repeated or branches"), new_path(spark, "judged-paths"))
@@ -147,15 +159,16 @@ def _shared_windows(texts: DataFrame, window: int) -> DataFrame:
             at = ragged(first, windows)
             text, mark = np.repeat(text, windows), np.repeat(mark, windows)
             start = at + words.first[text]
-            columns = [batch["doc_id"].take(pa.array(text)), batch["copy"].take(pa.array(text)), pa.array(at), pa.array(mark), _signed(words.hasher.span(start, start + window))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "copy", "first", "mark", "content"])
+            columns = [batch["doc_id"].take(pa.array(text)), batch["copy"].take(pa.array(text)), pa.array(at), pa.array(mark)]
+            columns += [_signed(h.span(start, start + window)) for h in (words.hasher, words.second)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "copy", "first", "mark", "content", "second"])
 
     single = materialize(
-        texts.join(open_paths.hint("shuffle_hash"), ["doc_id", "copy"]).mapInArrow(expand, "doc_id long, copy int, first long, mark long, content long"),
+        texts.join(open_paths.hint("shuffle_hash"), ["doc_id", "copy"]).mapInArrow(expand, "doc_id long, copy int, first long, mark long, content long, second long"),
         new_path(spark, "single-windows"),
     )
-    owners = single.groupBy("mark", "content").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("most")).where("owner < most")
-    repeated = single.join(materialize(owners, new_path(spark, "window-owners")), ["mark", "content"]).where("doc_id > owner")
+    owners = single.groupBy(*span).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("most")).where("owner < most")
+    repeated = single.join(materialize(owners, new_path(spark, "window-owners")), span).where("doc_id > owner")
     return judged.where("repeated").select("doc_id", "copy", "first", "windows").union(
         repeated.select("doc_id", "copy", "first", F.lit(1).cast("long"))
     )

@@ -117,6 +117,15 @@ def test_removed_passages(documents, texts, window):
         assert r["carried"]["mark"] == "s"
 
 
+def test_words_with_equal_hashes_are_told_apart(documents):
+    # Made up so that their first hashes are equal.
+    a, b = "aaafgdaacadabaaaaaaa", "cegaaaacaaaaabacfcaa"
+    one, other = substrings.Words([a]), substrings.Words([b])
+    assert one.values == other.values
+    rows = substrings.remove_repeats(documents(*(" ".join([*WORDS[:30], w, *WORDS[30:60]]) for w in (a, b)))).collect()
+    assert [r["n_removed"] for r in rows] == [0, 0]
+
+
 def test_rows_without_an_id_and_repeated_rows(spark):
     text = " ".join(WORDS[:80])
     docs = spark.createDataFrame([(None, text), (1, text), (1, text), (2, text)], "doc_id long, text string")
