@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, exact, language, neighbours, packing, simhash, substrings, tokenstore, toxicity, warc
+from loglens.llm import bpe, counts, exact, language, neighbours, packing, simhash, substrings, tokenstore, toxicity, warc, whitening
 from loglens.session import new_path
 
 
@@ -17,8 +17,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _vocabulary() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def _vocabulary(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +96,13 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding."""
     return neighbours.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four main components of every embedding, whitened. Each distinct vector weighs one."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def document_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 2048 tokens."""
+    return counts.count_tokens(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"), limit=2048)
