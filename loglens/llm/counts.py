@@ -8,12 +8,13 @@ import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loglens.llm.tokens import BLANK, PIECE, read_vocabulary, slices
+from loglens.llm.tokens import BLANK, PIECE, PieceMemory, in_groups, read_vocabulary, slices
 
 #: Where a text can be divided: no token reaches from a non-blank character to a blank.
 CUT = re.compile(f"(?<=[^{BLANK}])(?=[{BLANK}])")
@@ -42,39 +43,44 @@ class PairMerger:
         symbols are a linked list, so a merge touches its neighbours only. Heap
         entries of pairs that are gone stay until they are popped.
         """
-        symbols = [self._ids.get(c, -1) for c in word[:-1]] + [self._ids.get(word[-1:] + self._suffix, -1)]
-        if -1 in symbols:
-            symbols = [s for s in symbols if s >= 0]
+        symbols = [*map(self._ids.get, word[:-1]), self._ids.get(word[-1:] + self._suffix)]
+        if None in symbols:
+            symbols = [s for s in symbols if s is not None]
         end = left = len(symbols)
-        ranks = self._ranks
-        heap = [rank << PLACE | i for i, pair in enumerate(zip(symbols, symbols[1:], strict=False)) if (rank := ranks.get(pair)) is not None]
+        rank_of = self._ranks.get
+        # The rank of each symbol and the one after it, None if they don't merge.
+        ranks = [*map(rank_of, zip(symbols, symbols[1:], strict=False)), None]
+        heap = [rank << PLACE | i for i, rank in enumerate(ranks) if rank is not None]
         heapify(heap)
         after, before = [*range(1, end + 1)], [*range(-1, end)]
-        symbols.append(-1)
         while heap:
             entry = heappop(heap)
             rank, i = entry >> PLACE, entry & (1 << PLACE) - 1
-            j = after[i]
-            if ranks.get((symbols[i], symbols[j])) != rank:
+            if ranks[i] != rank:
                 continue
-            symbols[i], symbols[j] = self._merged[rank], -1
+            symbols[i] = merged = self._merged[rank]
+            j = after[i]
+            ranks[j] = None
             after[i] = k = after[j]
-            before[k], after[j] = i, end
+            before[k] = i
             left -= 1
-            if (right := ranks.get((symbols[i], symbols[k]))) is not None:
+            ranks[i] = right = rank_of((merged, symbols[k])) if k < end else None
+            if right is not None:
                 heappush(heap, right << PLACE | i)
-            h = before[i]
-            if h >= 0 and (pair := ranks.get((symbols[h], symbols[i]))) is not None:
-                heappush(heap, pair << PLACE | h)
+            if i and (h := before[i]) >= 0:
+                ranks[h] = pair = rank_of((symbols[h], merged))
+                if pair is not None:
+                    heappush(heap, pair << PLACE | h)
         return left
 
 
-class TokenCounter:
+class TokenCounter(PieceMemory):
     """Counts the tokens of whole texts as the tokenizers library gives them
     without added tokens, truncation or padding. The strings of the vocabulary's
     added tokens count as one token each wherever they stand in a text."""
 
-    def __init__(self, vocabulary: str, remembered: int = 200_000):
+    def __init__(self, vocabulary: str, capacity: int = 200_000):
+        super().__init__(capacity)
         definition = json.loads(vocabulary)
         added = definition["added_tokens"]
         for token in added:
@@ -85,22 +91,34 @@ class TokenCounter:
         library = Tokenizer.from_str(vocabulary)
         self._normalize = library.normalizer.normalize_str if library.normalizer else str
         self._words = library.pre_tokenizer.pre_tokenize_str
-        self._of_word = functools.lru_cache(remembered)(PairMerger(definition["model"]).count)
-        self._of_piece = functools.lru_cache(remembered)(self._count_piece)
+        self._of_word = functools.lru_cache(capacity)(PairMerger(definition["model"]).count)
 
     def _count_piece(self, piece: str) -> int:
         parts = self._added.split(piece)
         return len(parts) - 1 + sum(self._of_word(word) for part in parts if part for word, _ in self._words(self._normalize(part)))
 
-    def count(self, text: str, most: int = 1 << 20) -> int:
-        """Tokens of ``text``, of which about ``most`` characters are worked on at a time."""
-        total = start = 0
-        while start < len(text):
-            cut = CUT.search(text, start + most) if len(text) - start > most else None
-            end = cut.start() if cut else len(text)
-            total += sum(map(self._of_piece, PIECE.findall(text, start, end)))
-            start = end
-        return total
+    def learn(self, pieces: list[str]) -> Iterator[tuple[str, int]]:
+        for group in in_groups(pieces):
+            text = self._normalize("".join(group))
+            cuts = [m.start() for m in CUT.finditer(text)]
+            if len(cuts) != len(group) - 1 or self._added.search(text):
+                yield from zip(group, map(self._count_piece, group), strict=True)
+                continue
+            words = self._words(text)
+            owner = np.searchsorted(cuts, [start for _, (start, _) in words], side="right")
+            counts = np.bincount(owner, [self._of_word(word) for word, _ in words], len(group))
+            yield from zip(group, counts.astype(int).tolist(), strict=True)
+
+    def count(self, texts: list[str], most: int = 1 << 20) -> list[int]:
+        """Tokens of each text. Long texts are worked on in parts of about ``most`` characters."""
+        totals = []
+        for text in texts:
+            total = start = 0
+            while len(text) - start > most and (cut := CUT.search(text, start + most)):
+                total += sum(*self.look_up([text[start : cut.start()]]))
+                start = cut.start()
+            totals.append((total, text[start:]))
+        return [total + sum(rest) for (total, _), rest in zip(totals, self.look_up([t for _, t in totals]), strict=True)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -129,8 +147,8 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 2048, id_column:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = token_counter(definition)
         for batch in slices(batches, "text"):
-            counts = [counter.count(text.as_py()) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
+            counts = pa.array(counter.count(batch["text"].to_pylist()), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], counts], ["doc_id", "n_bytes", "n_tokens"])
 
     id_type = selected.schema["doc_id"].dataType.simpleString()
     counted = selected.withColumn("n_bytes", F.octet_length("text").cast("long")).mapInArrow(run, f"doc_id {id_type}, n_bytes long, n_tokens long")

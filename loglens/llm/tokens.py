@@ -11,6 +11,7 @@ import functools
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,9 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-class PieceEncoder(ABC):
-    """Ids of whole texts, put together from the ids of their pieces.
+class PieceMemory(ABC):
+    """Looks up something for every piece of whole texts, and works it out for
+    new pieces only.
 
     The pieces of earlier texts are remembered, at most twice ``capacity`` of
     them. When these are full, only pieces that come again stay.
@@ -38,11 +40,11 @@ class PieceEncoder(ABC):
 
     def __init__(self, capacity: int = 500_000):
         self._capacity = capacity
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._known: dict[str, Any] = {}
+        self._older: dict[str, Any] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """For each text its ids as little-endian unsigned 32-bit integers; null has none."""
+    def look_up(self, texts: list[str | None]) -> Iterator[Iterator[Any]]:
+        """For each text what belongs to its pieces, in order; null has none."""
         pieces = [PIECE.findall(text) if text else [] for text in texts]
         seen = set().union(*pieces)
         new = seen.difference(self._known)
@@ -52,29 +54,62 @@ class PieceEncoder(ABC):
         again = {p: self._older[p] for p in new.intersection(self._older)}
         self._known.update(again)
         self._known.update(self.learn(list(new.difference(again))))
-        ids = self._known.__getitem__
-        return [b"".join(map(ids, p)) for p in pieces]
+        return (map(self._known.__getitem__, p) for p in pieces)
 
     @abstractmethod
-    def learn(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each piece with its ids."""
+    def learn(self, pieces: list[str]) -> Iterator[tuple[str, Any]]:
+        """Each piece with what belongs to it."""
+
+
+class PieceEncoder(PieceMemory):
+    """Ids of whole texts, put together from the ids of their pieces."""
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """For each text its ids as little-endian unsigned 32-bit integers; null has none."""
+        return [*map(b"".join, self.look_up(texts))]
+
+
+def in_groups(pieces: list[str], most: int = 1000) -> Iterator[list[str]]:
+    """Groups of pieces that are still the same pieces when joined to one text.
+    Working on such a text costs less than working on each piece."""
+    fit = [p for p in pieces if p[0] in BLANK and p[-1] not in BLANK]
+    yield from (fit[i : i + most] for i in range(0, len(fit), most))
+    yield from ([p] for p in pieces if p[0] not in BLANK or p[-1] in BLANK)
 
 
 class LibraryEncoder(PieceEncoder):
     """Ids equal to those of the tokenizers library without added special
     tokens, truncation or padding."""
 
-    def __init__(self, vocabulary: str):
-        super().__init__()
+    def __init__(self, vocabulary: str, capacity: int = 150_000):
+        super().__init__(capacity)
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # A byte-level vocabulary writes each byte of a token as one character.
+        ids = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._bytes = np.zeros(max(ids.values()) + 1, np.int64)
+        self._bytes[[*ids.values()]] = [*map(len, ids)]
+
+    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        return (np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
     def learn(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
-        for i in range(0, len(pieces), 10_000):
-            group = pieces[i : i + 10_000]
-            found = self._tokenizer.encode_batch_fast(group, add_special_tokens=False)
-            yield from ((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(group, found, strict=True))
+        groups = [*in_groups(pieces)]
+        for i in range(0, len(groups), 10_000):
+            part = groups[i : i + 10_000]
+            for group, ids in zip(part, self._encode([*map("".join, part)]), strict=True):
+                ends = np.cumsum(self._bytes[ids])
+                stops = np.cumsum([len(p.encode()) for p in group])
+                cuts = np.searchsorted(ends, stops) + 1
+                data = ids.tobytes()
+                if len(group) == 1:
+                    yield group[0], data
+                elif cuts[-1] == len(ids) and (ends[cuts - 1] == stops).all():
+                    bounds = [0, *(4 * cuts).tolist()]
+                    yield from ((p, data[a:b]) for p, a, b in zip(group, bounds[:-1], bounds[1:], strict=True))
+                else:  # The vocabulary changes texts before it divides them.
+                    yield from ((p, own.tobytes()) for p, own in zip(group, self._encode(group), strict=True))
 
 
 @functools.lru_cache(maxsize=2)

@@ -19,12 +19,12 @@ def test_counts_equal_the_library(name):
     choose = random.Random(5)
     texts = ["".join(choose.choices(PARTS, k=choose.randint(0, 14))) for _ in range(20_000)]
     texts += ["".join(choose.choices("abcdefghijklmnopqrstuvwxyz", k=choose.randint(1, 90))) for _ in range(5000)]
-    counter = counts.TokenCounter(read_vocabulary(path), remembered=500)
+    counter = counts.TokenCounter(read_vocabulary(path), capacity=500)
     wanted = [len(e.ids) for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
-    assert [counter.count(t) for t in texts] == wanted
+    assert [n for i in range(0, len(texts), 100) for n in counter.count(texts[i : i + 100])] == wanted
     # The same when long texts are worked on in parts.
     long = " ".join(texts)
-    assert counter.count(long, most=50) == len(Tokenizer.from_file(path).encode(long, add_special_tokens=False).ids)
+    assert counter.count([long, ""], most=50_000) == [len(Tokenizer.from_file(path).encode(long, add_special_tokens=False).ids), 0]
 
 
 def test_table_of_counts(documents):
