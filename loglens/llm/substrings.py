@@ -20,15 +20,14 @@ BLANK_BYTE = np.isin(np.arange(256), [32, *range(9, 14)])
 LETTERS, WORDS = 0x9E3779B97F4A7C15 | 5, 0xD6E8FEB86659FD93 | 5
 
 
-@functools.lru_cache(maxsize=4)
-def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse, modulo 2**64."""
-    tables = []
-    for b in (base, pow(base, -1, 1 << 64)):
-        table = np.full(size, b, "u8")
-        table[0] = 1
-        tables.append(np.cumprod(table, dtype="u8"))
-    return tables[0], tables[1]
+def _powers(base: int, size: int) -> np.ndarray:
+    """The first ``size`` powers of a number, modulo 2**64, from 1 on."""
+    width = 1 + int(size**0.5)
+
+    def few(factor: int) -> np.ndarray:
+        return np.cumprod(np.append(np.uint64(1), np.full(width - 1, factor % (1 << 64), "u8")), dtype="u8")
+
+    return np.multiply.outer(few(pow(base, width, 1 << 64)), few(base)).ravel()[:size]
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -45,8 +44,8 @@ class Hasher:
     """Hashes of any span of a sequence, each from two sums."""
 
     def __init__(self, values: np.ndarray, base: int):
-        powers, self._inverse = _powers(base, 1 << int(len(values) + 1).bit_length())
-        self._sums = np.append(np.uint64(0), np.cumsum(values * powers[: len(values)], dtype="u8"))
+        self._inverse = _powers(pow(base, -1, 1 << 64), len(values) + 1)
+        self._sums = np.append(np.uint64(0), np.cumsum(values * _powers(base, len(values)), dtype="u8"))
 
     def span(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         return _mix((self._sums[stops] - self._sums[starts]) * self._inverse[starts] + (stops - starts).astype("u8"))
@@ -149,7 +148,7 @@ def _shared_windows(texts: DataFrame, window: int) -> DataFrame:
 
     # A path that is the first of its kind can still share single windows with
     # other branches. Only there are windows compared one by one.
-    open_paths = judged.where("not repeated").groupBy("doc_id", "copy").agg(F.collect_list(F.struct("first", "windows", "mark")).alias("paths"))
+    open_paths = judged.where("not repeated").groupBy("doc_id", "copy").agg(F.collect_set(F.struct("first", "windows", "mark")).alias("paths"))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 2 << 20):
@@ -198,7 +197,8 @@ def remove_repeats(
     rest = [F.struct(*[F.col(c) for c in carry]).alias("carried")] if carry else []
     texts = docs.select(*keys, *rest)
     shared = _shared_windows(docs.select(*keys).where("doc_id is not null and text is not null"), window)
-    runs = shared.groupBy("doc_id", "copy").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+    # As sets: rows that repeat an id and its text find the same runs, each as often as there are such rows.
+    runs = shared.groupBy("doc_id", "copy").agg(F.collect_set(F.struct("first", "windows")).alias("runs"))
     joined = texts.join(runs.hint("shuffle_hash"), ["doc_id", "copy"], "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
