@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
 
 import numpy as np
@@ -84,14 +84,37 @@ class Tree:
             yield self.leaf_of[node]
 
 
-def nearest(ids: np.ndarray, rows: np.ndarray, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and distances of the ``k`` rows nearest to a query other than itself, ties to smaller ids."""
-    away = np.sqrt(((rows - query) ** 2).sum(1))
-    away[ids == own_id] = np.inf
-    most = np.partition(away, k - 1)[k - 1] if len(away) > k else np.inf
-    found = np.flatnonzero((away <= most) & (away < np.inf))
-    found = found[np.lexsort((ids[found], away[found]))][:k]
-    return ids[found], away[found]
+def nearest(
+    ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, most: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each query up to ``k`` nearest rows with another id, no farther than
+    its distance in ``most``: number of the query, id and distance, nearest
+    first, ties to smaller ids.
+
+    Products of matrices tell roughly which rows are near; only for these are
+    distances computed in full.
+    """
+    out = []
+    squares = (rows**2).sum(1)
+    height = max(1, (1 << 21) // max(1, len(rows)))
+    for first in range(0, len(queries) if len(rows) else 0, height):
+        part = queries[first : first + height]
+        own = (part**2).sum(1)
+        rough = np.where(query_ids[first : first + height, None] == ids, np.inf, own[:, None] + squares - 2 * part @ rows.T)
+        limit = np.partition(rough, k - 1, axis=1)[:, k - 1] if len(rows) > k else np.full(len(part), np.finfo(float).max)
+        if most is not None:
+            limit = np.minimum(limit, most[first : first + height] ** 2)
+        # What rounding can add to or take from the rough distances.
+        limit = np.minimum(limit + 1e-11 * (own + squares.max()), np.finfo(float).max)
+        query, row = np.nonzero(rough <= limit[:, None])
+        away = np.sqrt(((rows[row] - part[query]) ** 2).sum(1))
+        order = np.lexsort((ids[row], away, query))
+        query, row, away = query[order], row[order], away[order]
+        keep = np.arange(len(query)) - np.searchsorted(query, query) < k
+        if most is not None:
+            keep &= away <= most[first + query]
+        out.append((first + query[keep], ids[row[keep]], away[keep]))
+    return tuple(np.concatenate(c) for c in zip(*out, strict=True)) if out else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -134,9 +157,10 @@ def search(
     The tree is fitted on ``sample_rows`` rows, and every row is put in one of
     its leaves. ``checked_queries`` rows are compared with all others to see how
     many leaves a search must visit for the wanted ``recall``; every query then
-    visits so many, and more if they hold too few rows. Leaves are searched in
-    blocks of ``block_rows``, so a vector that makes up much of the table is
-    spread over many tasks.
+    visits so many, and more if they hold too few rows. Visits widen in rounds, each
+    of which looks only for rows nearer than those already found. Leaves are
+    searched in blocks of ``block_rows``, so a vector that makes up much of the
+    table is spread over many tasks.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the distance
     in double precision; ties go to the smaller id. Rows without an id, and
@@ -172,10 +196,8 @@ def search(
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids, own = batch["vec_id"].to_numpy(), _matrix(batch["vector"])
-            for i, (query, own_id) in enumerate(zip(tested, tested_ids, strict=True)):
-                near, away = nearest(ids, own, query, own_id, k)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(near), i)), pa.array(near), pa.array(away)], ["query_id", "vec_id", "score"])
+            found = nearest(batch["vec_id"].to_numpy(), _matrix(batch["vector"]), tested_ids, tested, k)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found)], ["query_id", "vec_id", "score"])
 
     truth = _top(placed.mapInArrow(compare, "query_id long, vec_id long, score double"), k)
     truth = truth.join(placed.select("vec_id", "leaf"), "vec_id").select("query_id", "leaf").toPandas()
@@ -184,36 +206,50 @@ def search(
     visits = needed[min(len(needed) - 1, int(recall * len(needed)))] if needed else tree.leaves
 
     blocks = -(-sizes // block_rows)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at, leaves, parts = [], [], []
-            for i, query in enumerate(_matrix(batch["vector"]) if batch.num_rows else []):
-                seen = 0
-                for turn, leaf in enumerate(tree.visit(query)):
-                    if turn >= visits and seen > k:
-                        break
-                    seen += sizes[leaf]
-                    for part in range(blocks[leaf]):
-                        at.append(i)
-                        leaves.append(leaf)
-                        parts.append(part)
-            taken = batch.select(["vec_id", "vector"]).take(pa.array(at, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(leaves, pa.int64()), pa.array(parts, pa.int64())], ["query_id", "query", "leaf", "block"])
-
-    queries = placed.where(is_query).mapInArrow(route, "query_id long, query array<double>, leaf long, block long")
     per_leaf = F.array(*[F.lit(int(max(1, b))) for b in blocks]) if blocks.max() > 1 else None
     block = F.pmod(F.xxhash64("vec_id"), F.get(per_leaf, F.col("leaf").cast("int"))) if per_leaf is not None else F.lit(0).cast("long")
-
-    def look(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(found) and len(asked):
-            ids, own = found["vec_id"].to_numpy(), np.stack(found["vector"].to_numpy())
-            for query_id, query in zip(asked["query_id"], asked["query"], strict=True):
-                near, away = nearest(ids, own, query, query_id, k)
-                out.append(pd.DataFrame({"query_id": query_id, "vec_id": near, "score": away}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    keys = ["leaf", "block"]
-    found = placed.withColumn("block", block).groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(look, "query_id long, vec_id long, score double")
-    return _top(found, k).select("query_id", "rank", "vec_id", "score")
+    candidates = placed.withColumn("block", block)
+    asked = placed.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
+
+    def turns_from(begin: int, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Sends each query to the leaves of its turns from ``begin`` to ``end``, and in
+        the last round on until there are enough rows."""
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at, leaves, parts = [], [], []
+                for i, query in enumerate(_matrix(batch["query"]) if batch.num_rows else []):
+                    seen = 0
+                    for turn, leaf in enumerate(tree.visit(query)):
+                        if turn >= end and (end < visits or seen > k):
+                            break
+                        seen += sizes[leaf]
+                        if turn >= begin:
+                            at += [i] * blocks[leaf]
+                            leaves += [leaf] * blocks[leaf]
+                            parts += range(blocks[leaf])
+                taken = batch.take(pa.array(at, pa.int64()))
+                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(leaves, pa.int64()), pa.array(parts, pa.int64())], ["query_id", "query", "most", "leaf", "block"])
+
+        return route
+
+    def look(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        if not len(own) or not len(asked):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        ids, query_ids = own["vec_id"].to_numpy(), asked["query_id"].to_numpy()
+        query, near, away = nearest(ids, np.stack(own["vector"].to_numpy()), query_ids, np.stack(asked["query"].to_numpy()), k, asked["most"].to_numpy())
+        return pd.DataFrame({"query_id": query_ids[query], "vec_id": near, "score": away})
+
+    # Each round visits three times as many leaves as all before it. What is no
+    # nearer than the k-th row found so far never leaves a task.
+    found = spark.createDataFrame([], schema)
+    begin, end = 0, min(2, visits)
+    while begin < visits:
+        full = found.where(F.col("rank") == k).select(F.col("query_id").alias("full_id"), F.col("score").alias("most"))
+        bounded = asked.join(full, F.col("query_id") == F.col("full_id"), "left").select("query_id", "query", F.coalesce("most", F.lit(float("inf"))).alias("most"))
+        routed = bounded.mapInArrow(turns_from(begin, end), "query_id long, query array<double>, most double, leaf long, block long")
+        near = candidates.groupBy("leaf", "block").cogroup(routed.groupBy("leaf", "block")).applyInPandas(look, "query_id long, vec_id long, score double")
+        both = near.union(found.select("query_id", "vec_id", "score"))
+        found = materialize(_top(both, k).select("query_id", "rank", "vec_id", "score"), new_path(spark, "neighbours"))
+        begin, end = end, min(4 * end, visits)
+    return found
