@@ -80,9 +80,10 @@ class Model:
         return odds / odds.sum(1, keepdims=True), counts > 0
 
 
-def fit(texts: list[str], labels: list[str], excerpts_seen: int = 24_000, rate: float = 20.0, precision: float = 0.999) -> Model:
+def fit(texts: list[str], labels: list[str], excerpts_seen: int = 36_000, rate: float = 20.0, precision: float = 0.999) -> Model:
     """Train by stochastic gradient descent on random excerpts, so that short
-    texts are learned too. Every text gives one in each pass.
+    texts are learned too. Every text gives one in each pass, until about
+    ``excerpts_seen`` were read: more cost time on the driver and tell rare words apart better.
 
     A tenth of the texts is kept aside. On excerpts of these, the limit for
     rejection is set: the lowest probability above which the wanted share of
