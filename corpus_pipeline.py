@@ -20,8 +20,7 @@ def _drop(docs: DataFrame, gone: DataFrame, text_hash: Column) -> DataFrame:
     """``docs`` without the rows whose id and ``text_hash`` are the two columns
     of a row of ``gone``. Other texts with the same id stay."""
     gone = gone.toDF("gone_id", "gone_hash")
-    hashed = docs.select("*", text_hash.alias("text_hash"))
-    return hashed.join(gone, (F.col("doc_id") == F.col("gone_id")) & (F.col("text_hash") == F.col("gone_hash")), "left_anti").select(*docs.columns)
+    return docs.join(gone, (docs["doc_id"] == gone["gone_id"]) & (text_hash == gone["gone_hash"]), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
