@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from loglens.operators.joins import clean_lookup
-from loglens.operators.parsing import classify_lines, parsed_records, quarantined_lines, raw_split, raw_typed
+from loglens.operators.parsing import classify_lines, parsed_records, raw_split, raw_typed
 from loglens.operators.staging import staged_records, staging_quarantine as _staging_quarantine
 from loglens.plans import approx as A
 from loglens.plans import incremental as I
@@ -24,7 +24,6 @@ from loglens.plans import usage as U
 from loglens.schema import (
     RAW_FIELDS,
     RECORD_COLUMNS,
-    RECORD_SCHEMA,
 )
 from loglens.session import new_database, new_path
 from loglens.sources import sinks, tables
@@ -233,11 +232,8 @@ def daily_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_sorted_copy(spark: SparkSession, base: str) -> DataFrame:
-    """The daily report's date-sorted output, read back in its order."""
-    out = new_path(spark, "daily_report")
-    done = P.daily_report(records(spark, base), out)
-    back = sinks.read_json(spark, done.paths["sorted"], RECORD_SCHEMA)
-    return back.select(*RECORD_COLUMNS).orderBy("date", "line_id")
+    """All records written as JSON in date order, read back in that order."""
+    return P.sorted_copy(records(spark, base), new_path(spark, "sorted_copy")).result.orderBy("date", "line_id")
 
 
 _COUNT_SCHEMA = T.StructType(
@@ -262,17 +258,13 @@ def daily_report_raw(spark: SparkSession, base: str) -> DataFrame:
 
 def log_staging(spark: SparkSession, base: str) -> DataFrame:
     """Raw typed records appended to a JSON staging folder, read back."""
-    out = new_path(spark, "log_staging")
-    return P.log_staging(tables.log_lines(spark, base), f"{out}/staging", f"{out}/quarantine").result
+    return P.log_staging(tables.log_lines(spark, base), new_path(spark, "log_staging")).result
 
 
 def log_table_load(spark: SparkSession, base: str) -> DataFrame:
-    """Parsed records saved as a managed Parquet table, read back; malformed
-    lines go to a quarantine table beside it."""
-    db = new_database(spark, "loglens")
-    lines = tables.log_lines(spark, base)
-    sinks.save_table(quarantined_lines(lines), f"{db}.downloads_quarantine")
-    return P.load_log_table(parsed_records(lines), f"{db}.downloads").result
+    """The parsed log as a managed Parquet table, with views of its records and
+    of its malformed lines; the records read back."""
+    return P.load_log_table(tables.log_lines(spark, base), f"{new_database(spark, 'loglens')}.downloads").result
 
 
 def log_partitioned_export(spark: SparkSession, base: str) -> DataFrame:
@@ -295,15 +287,13 @@ def staged(spark: SparkSession, base: str) -> DataFrame:
 def staged_daily_report(spark: SparkSession, base: str) -> DataFrame:
     """Per staged date text: counts (rerun copies included) and size stats;
     unreadable values are set aside in a quarantine folder."""
-    S.set_aside(tables.staging_lines(spark, base), f"{new_path(spark, 'staging_quarantine')}")
-    return S.staged_daily_report(staged(spark, base))
+    return S.staged_daily_report(S.split_staging(tables.staging_lines(spark, base), new_path(spark, "staging_split")))
 
 
 def staged_daily_report_distinct(spark: SparkSession, base: str) -> DataFrame:
     """Per staged date text, with rerun copies counted once; unreadable
     values are set aside in a quarantine folder."""
-    S.set_aside(tables.staging_lines(spark, base), f"{new_path(spark, 'staging_quarantine')}")
-    return S.staged_daily_report_distinct(staged(spark, base))
+    return S.staged_daily_report_distinct(S.split_staging(tables.staging_lines(spark, base), new_path(spark, "staging_split")))
 
 
 def staging_dedup(spark: SparkSession, base: str) -> DataFrame:
@@ -358,11 +348,9 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def streaming_country_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Downloads per country, kept by a streaming query; a second query on
-    the same stream writes the malformed lines aside."""
-    out, checkpoint = _stream_dirs(spark, "stream_country_counts")
-    ST.quarantine_stream(_stream(spark, base), f"{out}-quarantine", f"{checkpoint}-quarantine")
-    return ST.country_counts(_stream(spark, base), out, checkpoint)
+    """Downloads per country, kept by a streaming query that also writes the
+    malformed lines aside."""
+    return ST.country_counts(_stream(spark, base), *_stream_dirs(spark, "stream_country_counts"))
 
 
 def streaming_daily_report(spark: SparkSession, base: str) -> DataFrame:

@@ -130,6 +130,20 @@ def classify_lines(
     )
 
 
+#: What is kept of a malformed line.
+QUARANTINE_COLUMNS = ("line_id", "log_file", "value", "reason")
+
+
+def split_lines(lines: DataFrame, origin: tuple[str, ...] = ()) -> DataFrame:
+    """Every line with its ``kind``, in columns for both records and malformed
+    lines, so that one pass can write them apart: the typed fields, the columns
+    of ``origin`` that there are, and the text (null unless malformed) with the
+    ``reason``."""
+    there = [c for c in origin if c in lines.columns]
+    text = F.when(F.col("kind") == KIND_MALFORMED, F.col("value")).alias("value")
+    return classify_lines(lines, keep=("line_id", "value", *there)).select(*RECORD_COLUMNS, *there, text, "reason", "kind")
+
+
 def sniff_header(lines: DataFrame) -> str:
     """The log's first line (smallest ``line_id``), to use as the header text
     of a log whose header differs from the usual one. One trailing carriage
@@ -218,6 +232,30 @@ def raw_split(
     return step.select(*base_cols, *cols)
 
 
+def classify_raw(lines: DataFrame, header: str = HEADER_LINE) -> DataFrame:
+    """Every line in the raw dialect with its ``kind`` and, if malformed, its
+    origin, text and ``reason``: ``too_few_fields`` or ``bad_size``. Valid lines
+    have their ten fields, with ``size`` as a 32-bit integer."""
+    line = tx.strip_one_cr(F.col("value"))
+    origin = [c for c in ("line_id", "log_file", "value") if c in lines.columns]
+    step = lines.select(*origin, line.alias("_line"))
+    quiet = F.when(F.col("_line").contains(header), F.lit(KIND_HEADER)).when(F.coalesce("_line", F.lit("")) == "", F.lit(KIND_BLANK))
+    step = step.select(*origin, quiet.alias("_quiet"), tx.raw_fields(F.col("_line")).alias("_f"))
+    step = step.select(*origin, "_quiet", "_f", tx.parse_padded_int(F.when(F.size("_f") >= 10, F.col("_f")[2])).alias("_size"))
+    reason = F.when(F.size("_f") < 10, F.lit(REASON_TOO_FEW_FIELDS)).when(F.col("_size").isNull(), F.lit(REASON_SIZE))
+    step = step.select(*origin, "_f", "_size", "_quiet", F.when(F.col("_quiet").isNull(), reason).alias("reason"))
+    kind = F.coalesce("_quiet", F.when(F.col("reason").isNull(), F.lit(KIND_VALID)).otherwise(F.lit(KIND_MALFORMED)))
+    step = fence(step.select(*origin, "_f", "_size", "reason", kind.alias("kind")), origin)
+    good, bad = F.col("kind") == KIND_VALID, F.col("kind") == KIND_MALFORMED
+    fields = {name: F.col("_f")[i] for i, name in enumerate(RAW_FIELDS)}
+    fields |= {"size": F.col("_size"), "ipId": tx.trim_blanks(fields["ipId"])}
+    return step.select(
+        *[F.when(good, c).alias(name) for name, c in fields.items()],
+        *[F.when(bad, F.col(c)).alias(c) for c in (*origin, "reason")],
+        "kind",
+    )
+
+
 def raw_malformed(lines: DataFrame, header: str = HEADER_LINE) -> DataFrame:
     """Raw-dialect data lines with fewer than ten fields, with a reason."""
     keep = [c for c in ("line_id", "log_file") if c in lines.columns]

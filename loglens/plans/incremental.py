@@ -36,8 +36,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.functions.classify import size_class
-from loglens.operators.parsing import PARSED_LOG_SQL_PREFIX, parsed_records, quarantined_lines
-from loglens.schema import RECORD_COLUMNS
+from loglens.operators.parsing import PARSED_LOG_SQL_PREFIX, QUARANTINE_COLUMNS, parsed_records, split_lines
+from loglens.schema import KIND_MALFORMED, KIND_VALID, RECORD_COLUMNS
 from loglens.session import materialize
 
 _LEDGER_SCHEMA = T.StructType(
@@ -275,11 +275,10 @@ def daily_merge(spark: SparkSession, database: str, work_root: str, name: str =
 class IncrementalLoad:
     """Append whole log files to a managed table of parsed records.
 
-    Records go to ``<name>_batches``, malformed lines to
-    ``<name>_quarantine_batches``, both partitioned by ``batch``; a batch's
-    partitions are replaced as a whole and committed by its ledger rows. The
-    views ``<name>`` and ``<name>_quarantine`` show committed batches only, so a
-    file is never visible half loaded.
+    Records and malformed lines go to ``<name>_batches`` in one pass, partitioned
+    by ``batch``; a batch's partition is replaced as a whole and committed by its
+    ledger rows. The views ``<name>`` (records) and ``<name>_quarantine`` (malformed
+    lines) show committed batches only, so a file is never visible half loaded.
     """
 
     spark: SparkSession
@@ -301,15 +300,16 @@ class IncrementalLoad:
 
     def ensure(self, lines: DataFrame) -> None:
         self.ledger.ensure()
-        for view, rows in ((self.table, self._records), (self.quarantine_table, quarantined_lines)):
-            if not self.spark.catalog.tableExists(f"{view}_batches"):
-                empty = rows(lines.limit(0)).withColumn("batch", F.lit(0).cast("int")).limit(0)
-                empty.write.format("parquet").partitionBy("batch").saveAsTable(f"{view}_batches")
-            _publish(view, "* EXCEPT (batch)", f"{view}_batches", "batch <=", self.ledger)
+        storage = f"{self.table}_batches"
+        if not self.spark.catalog.tableExists(storage):
+            empty = self._lines(lines.limit(0)).withColumn("batch", F.lit(0).cast("int"))
+            empty.write.format("parquet").partitionBy("batch").saveAsTable(storage)
+        _publish(self.table, ", ".join(("log_file", *RECORD_COLUMNS)), storage, f"kind = '{KIND_VALID}' AND batch <=", self.ledger)
+        _publish(self.quarantine_table, ", ".join(QUARANTINE_COLUMNS), storage, f"kind = '{KIND_MALFORMED}' AND batch <=", self.ledger)
 
     @staticmethod
-    def _records(lines: DataFrame) -> DataFrame:
-        return parsed_records(lines, extra=("log_file",)).select("log_file", *RECORD_COLUMNS)
+    def _lines(lines: DataFrame) -> DataFrame:
+        return split_lines(lines, ("log_file",)).filter(F.col("kind").isin(KIND_VALID, KIND_MALFORMED))
 
     def run(self, lines: DataFrame, max_batches: int | None = None, commit_every: int | None = None) -> int:
         """Load pending files oldest batch first; returns how many batches
@@ -327,9 +327,7 @@ class IncrementalLoad:
         done = 0
         for first, last, batches in _commit_groups(files, max_batches, commit_every):
             window = _between(first, last)
-            batch = pending.filter(window)
-            _insert_partition(self._records(batch), f"{self.table}_batches", "batch", version + 1)
-            _insert_partition(quarantined_lines(batch), f"{self.quarantine_table}_batches", "batch", version + 1)
+            _insert_partition(self._lines(pending.filter(window)), f"{self.table}_batches", "batch", version + 1)
             ledger.record(files.filter(window), version + 1)
             version += 1
             done += batches

@@ -14,17 +14,24 @@ from pyspark.sql import functions as F
 
 from loglens.operators.aggregates import size_stats
 from loglens.operators.staging import STAGED_SQL_PREFIX as _S
-from loglens.operators.staging import staged_records, staging_quarantine, to_typed
+from loglens.operators.staging import REASON_NOT_JSON, read_staged, staged_records, to_typed
 from loglens.schema import RAW_FIELDS, RECORD_COLUMNS
 from loglens.session import materialize
 from loglens.sources import sinks
 
 
-def set_aside(values: DataFrame, path: str) -> str:
-    """Append the staging values that cannot be read as records (not a JSON
-    object, or a bad size) to a Parquet quarantine folder, with a reason."""
-    staging_quarantine(values).write.mode("append").parquet(path)
-    return path
+def split_staging(values: DataFrame, path: str) -> DataFrame:
+    """Parse staging values once and save them as Parquet in a folder for each
+    ``outcome``: ``read``, or why a value is set aside (``not_json``, ``bad_size``).
+    Only the latter keep their text. Returns the readable records; one with a bad
+    size is among them, with a null size, and set aside as well."""
+    outcome = F.coalesce("reason", F.lit("read"))
+    text = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    keep = [c for c in ("rec_id", "stage_path") if c in values.columns]
+    parsed = read_staged(values).select(*keep, *RAW_FIELDS, text, outcome.alias("outcome"))
+    parsed.write.partitionBy("outcome").parquet(path)
+    saved = values.sparkSession.read.schema(parsed.schema).parquet(path)
+    return saved.filter(F.col("outcome") != REASON_NOT_JSON).select(*keep, *RAW_FIELDS)
 
 
 def staged_daily_report(staged: DataFrame) -> DataFrame:
@@ -118,7 +125,7 @@ STAGED_TO_TYPED_SQL = _S + (
 )
 
 __all__ = [
-    "set_aside",
+    "split_staging",
     "staged_records",
     "staged_daily_report",
     "staged_daily_report_distinct",

@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loglens.schema import KIND_BLANK, KIND_HEADER, KIND_MALFORMED, KIND_VALID
+
 _MODES = ("errorifexists", "error", "overwrite", "append", "ignore")
 
 
@@ -54,6 +57,28 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).json(path)
 
 
+def kind_path(path: str, kind: str) -> str:
+    """Where ``write_by_kind`` puts the lines of one kind."""
+    return f"{path}/kind={kind}"
+
+
+def write_by_kind(lines: DataFrame, path: str, fmt: str, mode: str = "errorifexists") -> dict[str, int]:
+    """Write valid and malformed lines in one pass, each in a folder of its own,
+    and return the number of lines of every ``kind``, which add up to all.
+
+    The lines are counted as they pass, so they are parsed once. Null fields are
+    left out of JSON, so fields that one kind lacks don't show there.
+    """
+    seen = Observation()
+    counted = lines.observe(seen, *[F.count_if(F.col("kind") == k).alias(k) for k in (KIND_VALID, KIND_MALFORMED, KIND_HEADER, KIND_BLANK)])
+    kept = counted.filter(F.col("kind").isin(KIND_VALID, KIND_MALFORMED))
+    kept.write.mode(_check_mode(mode)).partitionBy("kind").format(fmt).save(path)
+    for kind in (KIND_VALID, KIND_MALFORMED):
+        if not seen.get[kind]:
+            lines.sparkSession.createDataFrame([], lines.drop("kind").schema).write.mode("append").format(fmt).save(kind_path(path, kind))
+    return seen.get
+
+
 def save_table(df: DataFrame, name: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> DataFrame:
     """Save as a managed Parquet table and return the table."""
     w = df.write.format("parquet").mode(_check_mode(mode))

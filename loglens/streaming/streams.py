@@ -127,11 +127,27 @@ def _aggregate_job(
 
 
 def country_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
-    """Running downloads per country (null country its own row)."""
-    return _aggregate_job(
-        stream, out_dir, checkpoint, ["country"],
-        lambda r: r.groupBy("country").agg(F.count(F.lit(1)).alias("total_downloads")),
-    )
+    """Running downloads per country (null country its own row).
+
+    Every micro-batch is parsed once. Its folder gets its own downloads per
+    country in ``kind=valid``, and in ``kind=malformed`` the lines set aside with
+    their reason. The running total is the sum over all micro-batches, so
+    nothing but the progress is kept in the checkpoint.
+    """
+    classified = classify_lines(stream, keep=("line_id", "log_file", "value"))
+    good, bad = (F.col("kind") == k for k in (KIND_VALID, KIND_MALFORMED))
+    aside = [F.when(bad, F.col(c)).alias(c) for c in QUARANTINE_SCHEMA.fieldNames()]
+    rows = classified.filter(good | bad).select("kind", F.when(good, F.col("country")).alias("country"), *aside)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        # Malformed lines have keys of their own and stay apart.
+        counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("total_downloads"))
+        counted.write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/{BATCH}={batch_id}")
+
+    run_to_end(rows, write, checkpoint, "append")
+    schema = T.StructType.fromDDL("country string, total_downloads long, kind string")
+    counts = _read_batches(stream.sparkSession, out_dir, schema, "parquet").filter(good)
+    return counts.groupBy("country").agg(F.sum("total_downloads").alias("total_downloads"))
 
 
 def size_class_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:

@@ -9,12 +9,12 @@ import pytest
 from loglens.operators.parsing import (
     classify_lines,
     parsed_records,
+    classify_raw,
     quarantined_lines,
     raw_malformed,
     raw_split,
     raw_typed,
 )
-from loglens.plans.pipelines import raw_quarantine
 from loglens.schema import HEADER_LINE, LOG_LINES_SCHEMA
 
 # A made-up download line; each case below changes one thing in it.
@@ -134,7 +134,7 @@ def test_raw_typed_size(spark):
     lines = _lines(spark, [BASE.replace(",500,", ", 42 ,"), BASE.replace(",500,", ",NA,"), BASE.replace(",500,", ",3000000000,")])
     rows = raw_typed(raw_split(lines)).orderBy("line_id").collect()
     assert [(r.size, r.size_ok) for r in rows] == [(42, True), (None, False), (None, False)]
-    reasons = raw_quarantine(lines).orderBy("line_id").select("line_id", "reason").collect()
+    reasons = classify_raw(lines).filter("kind = 'malformed'").orderBy("line_id").select("line_id", "reason").collect()
     assert [tuple(r) for r in reasons] == [(2, "bad_size"), (3, "bad_size")]
 
 

@@ -125,13 +125,49 @@ def test_raw_daily_report_keeps_quoted_dates(spark, scratch):
 
 def test_log_staging_appends_on_rerun(spark, scratch):
     staging = f"{scratch}/staging"
-    first = P.log_staging(_lines(spark), staging).result.count()
-    assert first == 4
+    first = P.log_staging(_lines(spark), staging)
+    assert first.result.count() == 4
     assert P.log_staging(_lines(spark), staging).result.count() == 8
-    row = sinks.read_json(spark, staging, RAW_TYPED_SCHEMA).first()
+    row = sinks.read_json(spark, first.paths["staging"], RAW_TYPED_SCHEMA).first()
     assert row.date.startswith('"')
 
 
+@pytest.mark.parametrize("kept", ["true", "value IS NULL", "line_id = 7", "line_id IN (2, 3)"])
+def test_raw_lines_add_up(spark, scratch, kept):
+    # Made up: the lines above, an empty one, one without text and one whose size is too large.
+    more = [(8, "m/a.csv", 8, None, ""), (9, "m/a.csv", 9, None, None), (10, "m/a.csv", 10, None, LINES[1].replace(",500,", ",3000000000,"))]
+    lines = _lines(spark).union(spark.createDataFrame(more, LOG_LINES_SCHEMA)).filter(kept)
+    done = P.daily_report_raw(lines, f"{scratch}/raw")
+    bad = spark.read.schema("line_id long, value string, reason string").json(done.paths["quarantine"]).collect()
+    assert sum(done.counts.values()) == lines.count()
+    assert done.counts["malformed"] == len(bad)
+    assert done.counts["valid"] == sum(r.total_downloads for r in done.result.collect())
+    text = {r.line_id: r.value for r in lines.collect()}
+    assert all(r.value == text[r.line_id] for r in bad)
+    if kept == "true":
+        assert done.counts == {"valid": 4, "malformed": 3, "header": 1, "blank": 2}
+        assert {r.line_id: r.reason for r in bad} == {5: "bad_size", 7: "too_few_fields", 10: "bad_size"}
+
+
+def test_log_table_and_its_quarantine(spark):
+    table = f"{new_database(spark, 't')}.downloads"
+    done = P.load_log_table(_lines(spark), table)
+    assert done.result.columns == list(RECORD_COLUMNS) and done.result.count() == 5
+    assert [(r.line_id, r.value, r.reason) for r in spark.table(done.paths["quarantine"]).collect()] == [(7, LINES[6], "bad_fields")]
+    with pytest.raises(AnalysisException):
+        P.load_log_table(_lines(spark), table)
+    assert P.load_log_table(_lines(spark).filter("line_id < 4"), table, mode="overwrite").result.count() == 2
+
+
+def test_sorted_copy_alone(spark, scratch):
+    recs = parsed_records(_lines(spark))
+    done = P.sorted_copy(recs, f"{scratch}/copy")
+    assert {p for p in os.listdir(f"{scratch}/copy") if not p.startswith("_")} == {"sorted"}
+    assert done.result.count() == recs.count()
+    with pytest.raises(FileExistsError):
+        P.sorted_copy(recs, f"{scratch}/copy")
+
+
 def test_partitioned_export_overwrites_only_present_dates(spark, scratch):
     recs = parsed_records(_lines(spark))
     path = f"{scratch}/export"

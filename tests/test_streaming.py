@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from loglens import jobs
-from loglens.operators.parsing import parsed_records
+from loglens.operators.parsing import parsed_records, quarantined_lines
 from loglens.plans import reports as R
 from loglens.schema import LOG_LINES_SCHEMA, RECORD_COLUMNS
 from loglens.sources import tables
@@ -48,6 +48,8 @@ def test_aggregates_survive_a_restart(spark, small, scratch):
     final = ST.country_counts(_stream(spark, landing), out, cp)
     whole = R.count_by(jobs.records(spark, small), "country")
     assert same_rows(_rows(final), _rows(whole))
+    aside = spark.read.parquet(out).filter("kind = 'malformed'").select("line_id", "log_file", "value", "reason")
+    assert same_rows(_rows(aside), _rows(quarantined_lines(lines)))
 
 
 def test_daily_report_and_classes_match_batch(spark, small, scratch):
@@ -126,8 +128,6 @@ def test_table_stored_as_a_folder(spark, small, scratch):
 
 
 def test_quarantine_stream_matches_batch(spark, small, scratch):
-    from loglens.operators.parsing import quarantined_lines
-
     lines = tables.log_lines(spark, small)
     _land(spark, lines, f"{scratch}/l", _files(lines))
     got = ST.quarantine_stream(_stream(spark, f"{scratch}/l"), f"{scratch}/q", f"{scratch}/cq")
