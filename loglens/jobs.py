@@ -16,7 +16,9 @@ from loglens.operators.joins import clean_lookup
 from loglens.operators.parsing import classify_lines, parsed_records, raw_split, raw_typed
 from loglens.operators.staging import staged_records, staging_quarantine as _staging_quarantine
 from loglens.plans import approx as A
+from loglens.plans import deliveries as D
 from loglens.plans import incremental as I
+from loglens.plans import packages as K
 from loglens.plans import pipelines as P
 from loglens.plans import reports as R
 from loglens.plans import staging_reports as S
@@ -462,3 +464,43 @@ def staging_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Per date, what the staging folder lacks of the log or holds too often."""
     logged = raw_typed(raw_split(tables.log_lines(spark, base))).filter("size_ok")
     return U.staging_reconciliation(logged, staged(spark, base))
+
+
+def outdated_downloads(spark: SparkSession, base: str) -> DataFrame:
+    """Downloads of a package version when a newer one was already out."""
+    return K.outdated_downloads(records(spark, base), new_path(spark, "outdated_downloads"))
+
+
+def lookalike_packages(spark: SparkSession, base: str) -> DataFrame:
+    """Rarely fetched names one edit away from a popular one."""
+    return K.lookalike_packages(records(spark, base), new_path(spark, "lookalike_packages"))
+
+
+def download_shifts(spark: SparkSession, base: str) -> DataFrame:
+    """Dates when a package's share of downloads moved to a new level for good."""
+    return K.download_shifts(records(spark, base), new_path(spark, "download_shifts"))
+
+
+def redelivered_records(spark: SparkSession, base: str) -> DataFrame:
+    """Records of the latest files that earlier files already delivered."""
+    return D.redelivered_records(tables.log_lines(spark, base), new_path(spark, "redelivered_records"))
+
+
+def daily_report_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """How each date's report changed as later files landed."""
+    return D.daily_report_revisions(records(spark, base, extra=("landed_at",)))
+
+
+def package_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Packages by how central they are to what clients fetch next."""
+    return K.package_rank(records(spark, base), new_path(spark, "package_rank"))
+
+
+def install_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Packages that many clients fetch in the same order."""
+    return K.install_sequences(records(spark, base), new_path(spark, "install_sequences"))
+
+
+def reach_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated client-days per week, country and package, from stored sketches."""
+    return A.reach_cube(A.store_reach(records(spark, base), new_path(spark, "reach")))

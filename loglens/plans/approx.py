@@ -20,9 +20,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.session import materialize
+
 # log2 of the number of HLL buckets of the distinct-count sketches.
 HLL_LG_K = 14
 # Accuracy parameter of the quantile summaries (rank error <= n / accuracy).
@@ -68,16 +70,50 @@ def approx_top_packages(records: DataFrame, support: float = 0.01, tracked: int
     return each.filter(F.col("est_downloads") >= F.lit(support) * F.col("n")).drop("n")
 
 
+def _client_day() -> Column:
+    """A value for each date and client; null without a client."""
+    return F.when(F.col("ip_id").isNotNull(), F.concat_ws("|", F.col("date").cast("string"), F.col("ip_id")))
+
+
 def approx_package_reach(records: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct client-days per package, with exact downloads."""
-    client_day = F.when(
-        F.col("ip_id").isNotNull(), F.concat_ws("|", F.col("date").cast("string"), F.col("ip_id"))
-    )
     return (
         records.filter(F.col("package").isNotNull())
         .groupBy("package")
         .agg(
-            _distinct_estimate(client_day, lg_k).alias("client_days_est"),
+            _distinct_estimate(_client_day(), lg_k).alias("client_days_est"),
             F.count(F.lit(1)).alias("total_downloads"),
         )
     )
+
+
+def store_reach(records: DataFrame, path: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Save a sketch of the clients, and the downloads, of every date, country
+    and package. Sketches of few clients take a few bytes each. All questions
+    about reach are answered from these rows, which merge in any selection."""
+    clients = F.hll_sketch_agg(_client_day(), lg_k).alias("clients")
+    return materialize(records.groupBy("date", "country", "package").agg(clients, F.count(F.lit(1)).alias("downloads")), path)
+
+
+def reach_columns() -> list[Column]:
+    """Aggregates over stored rows: estimated distinct client-days and exact downloads."""
+    days = F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("clients")), F.lit(0)).cast("double")
+    return [days.alias("client_days_est"), F.coalesce(F.sum("downloads"), F.lit(0)).alias("total_downloads")]
+
+
+def reach(stored: DataFrame, chosen: Column) -> DataFrame:
+    """One row for all stored dates, countries and packages that ``chosen`` picks."""
+    return stored.filter(chosen).agg(*reach_columns())
+
+
+def reach_cube(stored: DataFrame) -> DataFrame:
+    """Reach per week (from Monday), country and package, and with country,
+    package or both left open, which shows as null. Downloads without a country
+    or package only count where that is open."""
+    weekly = stored.withColumn("week_start", F.trunc("date", "week"))
+    week, country, package = "week_start", "country", "package"
+    sets = [[week, country, package], [week, country], [week, package], [week]]
+    unnamed = [F.grouping(c).alias(f"{c}_open") for c in (country, package)]
+    cube = weekly.groupingSets(sets, week, country, package).agg(*reach_columns(), *unnamed)
+    named = [(F.col(f"{c}_open") == 1) | F.col(c).isNotNull() for c in (country, package)]
+    return cube.filter(named[0] & named[1]).select(week, country, package, "client_days_est", "total_downloads")
