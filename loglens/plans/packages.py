@@ -240,10 +240,10 @@ def package_rank(records: DataFrame, scratch: str, follow: float = 0.85, precisi
     """
     counted = materialize(moves(records, scratch), f"{scratch}/moves")
     links = counted.filter(F.col("source").isNotNull() & (F.col("source") != F.col("target")))
-    links = links.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("source"))).select("source", "target", "share")
+    leading = materialize(links.groupBy("source").agg(F.sum("n").alias("all")), f"{scratch}/leading")
+    links = links.join(leading, "source").select("source", "target", (F.col("n") / F.col("all")).alias("share"))
     links = materialize(links, f"{scratch}/links")
     packages = counted.select(F.col("target").alias("package")).distinct()
-    leading = links.select("source").distinct()
     packages = packages.join(leading, F.col("package") == F.col("source"), "left").select("package", F.col("source").isNull().alias("ends"))
     packages = materialize(packages, f"{scratch}/packages")
     n = packages.count()
@@ -283,7 +283,9 @@ def install_sequences(records: DataFrame, scratch: str, support: float = 0.05) -
     fetched = materialize(records.filter(there).groupBy(*client, "package").agg(seconds), f"{scratch}/fetched")
     least = F.lit(support * fetched.select(*client).distinct().count())
     often = fetched.groupBy("package").agg(F.count(F.lit(1)).alias("clients")).filter(F.col("clients") >= least)
-    fetched = materialize(fetched.join(often.select("package"), "package"), f"{scratch}/frequent")
+    # Written first: only a join of two shuffled inputs can split a package that very many clients have.
+    often = materialize(often.select("package"), f"{scratch}/often")
+    fetched = materialize(fetched.join(often, "package"), f"{scratch}/frequent")
     following = fetched.select("date", "ip_id", F.col("package").alias("following"), "seconds")
     grown = fetched.select(*client, F.array("package").alias("packages"), F.array_min("seconds").alias("at"))
     found, length = [], 1
