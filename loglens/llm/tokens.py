@@ -8,6 +8,7 @@ its pieces, most of which come again and again, joined to the ids of the text.
 from __future__ import annotations
 
 import functools
+import os
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -83,6 +84,8 @@ class LibraryEncoder(PieceEncoder):
 
     def __init__(self, vocabulary: str, capacity: int = 150_000):
         super().__init__(capacity)
+        # A task has one core. More threads would only take those of others, and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -118,9 +121,10 @@ def library_encoder(vocabulary: str) -> LibraryEncoder:
     return LibraryEncoder(vocabulary)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``most`` bytes in each, one
-    row at least: what a task builds from a slice stays small."""
+    row at least: what a task builds from a slice stays small. In the end, memory
+    that Arrow holds for later is given back, as Python workers outlive tasks."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
         start = 0
@@ -129,6 +133,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20)
             end = max(start + 1, int(np.searchsorted(sizes, before + most, side="right")))
             yield batch.slice(start, end - start)
             start = end
+    pa.default_memory_pool().release_unused()
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
