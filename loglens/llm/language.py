@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.tokens import slices
+from loglens.llm.tokens import in_parts, slices
+from loglens.session import materialize, new_path
 
 BUCKETS = 1 << 16
 SIZES = (2, 3, 4)
@@ -24,7 +25,7 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
 
 
-def subwords(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def subwords(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Bucket numbers of all runs of 2 to 4 letters in the lower-cased texts,
     and how many each text has. The blank before and after a word counts as a
     letter of it."""
@@ -72,10 +73,14 @@ class Model:
     #: Predictions of a lower probability are rejected.
     least: float = 0.0
 
-    def probabilities(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def probabilities(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """For each text the probability of every language, and whether it has a letter."""
-        buckets, counts = subwords(texts)
-        logits = _sums(self.scores[buckets], counts) / np.maximum(counts, 1)[:, None] + self.bias
+        sums, counts = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
+        for own in in_parts(texts):
+            buckets, more = subwords(own)
+            sums += _sums(self.scores[buckets], more)
+            counts += more
+        logits = sums / np.maximum(counts, 1)[:, None] + self.bias
         odds = np.exp(logits - logits.max(1, keepdims=True))
         return odds / odds.sum(1, keepdims=True), counts > 0
 
@@ -143,8 +148,8 @@ def train(docs: DataFrame, may_learn: Column, rows_per_language: int = 1500, id_
         .select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("language"))
         .where("language is not null and text is not null")
     )
-    # The model has a column for each language, so there are few of them.
-    sizes = F.broadcast(labelled.groupBy("language").agg(F.count("*").alias("rows")))
+    # Written first, so that Spark knows how small it is before it joins the texts.
+    sizes = materialize(labelled.groupBy("language").agg(F.count("*").alias("rows")), new_path(docs.sparkSession, "language-sizes"))
     place = F.xxhash64("id", "text") / F.lit(2.0**64) + 0.5
     low = labelled.join(sizes, "language").withColumn("place", place).where(F.col("place") * F.col("rows") <= 2 * rows_per_language)
     order = Window.partitionBy("language").orderBy("place", "id")
@@ -167,7 +172,7 @@ def identify(docs: DataFrame, model: Model | None, id_column: str = "doc_id", te
         for batch in slices(batches, "text", 1 << 20):
             names, scores = ["und"] * batch.num_rows, np.zeros(batch.num_rows)
             if model is not None:
-                odds, known = model.probabilities([t or "" for t in batch["text"].to_pylist()])
+                odds, known = model.probabilities(batch["text"].to_pylist())
                 names = [model.languages[i] if k else "und" for i, k in zip(odds.argmax(1), known, strict=True)]
                 scores = np.where(known, odds.max(1), 0.0)
             accepted = scores >= model.least if model is not None else scores > 0

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.components import components
-from loglens.llm.tokens import slices
+from loglens.llm.tokens import parts, slices
 from loglens.session import materialize, new_path
 
 #: Fingerprints of one bucket that a task compares by itself; more are divided.
@@ -20,12 +20,9 @@ SHARD = 4096
 LEAF = 64
 
 
-def fingerprint(text: str | None, words: int) -> int:
-    """The 64-bit SimHash of a text's word shingles, each as often as it occurs:
-    a bit is set if it is in over half of their hashes."""
-    found = (text or "").encode().lower().split()
-    if not found:
-        return 0
+def _count_bits(found: list[bytes], words: int) -> tuple[np.ndarray, int]:
+    """How many shingles of the words have each bit in their hash, and how many
+    shingles there are. Too few words are one shingle."""
     joined = b" ".join(found)
     ends = np.cumsum([len(w) + 1 for w in found])
     starts = np.append(0, ends[:-1])[: max(1, len(found) - words + 1)].tolist()
@@ -34,8 +31,23 @@ def fingerprint(text: str | None, words: int) -> int:
     hashes = np.fromiter((digest(joined[a:b], 42) for a, b in zip(starts, stops, strict=True)), "<u8", len(starts))
     # Sums of up to 255 bits fit in a byte, which numpy adds fastest.
     bits = np.unpackbits(np.pad(hashes, (0, -len(hashes) % 255)).view(np.uint8), bitorder="little").reshape(-1, 255, 64)
-    counts = bits.sum(axis=1, dtype=np.uint8).sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
+    return bits.sum(axis=1, dtype=np.uint8).sum(axis=0, dtype=np.int64), len(hashes)
+
+
+def fingerprint(text: str | None, words: int) -> int:
+    """The 64-bit SimHash of a text's word shingles, each as often as it occurs:
+    a bit is set if it is in over half of their hashes. Long texts are counted
+    part by part."""
+    counts, total, found = np.zeros(64, np.int64), 0, []
+    for part in parts(text):
+        found += part.encode().lower().split()
+        if len(found) >= words:
+            more, shingles = _count_bits(found, words)
+            counts, total = counts + more, total + shingles
+            found = found[len(found) - words + 1 :]
+    if found and not total:
+        counts, total = _count_bits(found, words)
+    return int(np.packbits(2 * counts > total, bitorder="little").view("<u8")[0])
 
 
 class Groups:

@@ -12,6 +12,7 @@ import os
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from itertools import zip_longest
 from typing import Any
 
 import numpy as np
@@ -21,6 +22,7 @@ from tokenizers import Tokenizer
 
 # White space as Unicode defines it, which is what the split patterns of BPE vocabularies mean by \s.
 BLANK = "".join(map(chr, (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
+ASCII_BLANK = re.compile(r"[\x20\x09-\x0D]")
 PIECE = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
 
 
@@ -136,6 +138,23 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 20)
     pa.default_memory_pool().release_unused()
 
 
+def parts(text: str | None, most: int = 1 << 20) -> Iterator[str]:
+    """``text`` cut before ASCII white space into parts of about ``most``
+    characters, so that words stay whole. Null has one empty part."""
+    text, start = text or "", 0
+    while len(text) - start > most and (cut := ASCII_BLANK.search(text, start + most)):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
+def in_parts(texts: list[str | None]) -> Iterator[tuple[str, ...]]:
+    """The first parts of all texts, then their second parts, and so on; texts
+    that have no more are empty. Sums over the words of very long texts can be
+    built from these in little memory."""
+    return zip_longest(*map(parts, texts), fillvalue="")
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions start, start + 1, ... of every (start, length), one after another."""
     ends = np.cumsum(lengths)

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.substrings import Words
-from loglens.llm.tokens import slices
+from loglens.llm.tokens import in_parts, slices
 from loglens.session import materialize, new_path
 
 NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -20,10 +20,10 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 STEMS = (4, 5, 6)
 
 
-def features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words and stems of the lower-cased texts, and the number of
     the text each is from."""
-    words = Words([NOT_LETTERS.sub(" ", t.lower()) if t else "" for t in texts])
+    words = Words([NOT_LETTERS.sub(" ", t.lower()) for t in texts])
     found, owners = [words.values], [words.text]
     for size in STEMS:
         longer = words.stops - words.starts >= size
@@ -72,8 +72,8 @@ class Chain:
     models: list[Linear] = field(default_factory=list)
     limits: list[float] = field(default_factory=list)
 
-    def match(self, hashes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which text has which known feature, each pair once."""
+    def match(self, hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Which text has which known feature, as text times known features plus feature."""
         # A small table by the low bits leaves few hashes to look up.
         low = np.uint64((1 << 16) - 1)
         table = np.zeros(1 << 16, bool)
@@ -82,31 +82,45 @@ class Chain:
         hashes, texts = hashes[maybe], texts[maybe]
         at = np.minimum(np.searchsorted(self.known, hashes), max(0, len(self.known) - 1))
         hit = self.known[at] == hashes if len(self.known) else np.zeros(0, bool)
-        pairs = np.unique(texts[hit] * len(self.known) + at[hit])
-        return np.divmod(pairs, max(1, len(self.known)))
+        return np.unique(texts[hit] * len(self.known) + at[hit])
 
     def probabilities(self, texts: list[str | None]) -> np.ndarray:
-        rows, columns = self.match(*features(texts))
+        pairs = np.concatenate([self.match(*features(own)) for own in in_parts(texts)])
+        rows, columns = np.divmod(np.unique(pairs), max(1, len(self.known)))
         before = np.zeros((len(texts), 0))
         for model in self.models:
             before = np.column_stack([before, model.probabilities(rows, columns, before)])
         return before
 
 
-def fit_chain(chain: Chain, rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, folds: int = 4) -> Chain:
+def fit_folds(
+    spark: SparkSession, fold: np.ndarray, rows: np.ndarray, columns: np.ndarray, size: int, before: np.ndarray, wanted: np.ndarray
+) -> list[Linear]:
+    """One model for each fold, trained on the texts of all others, and in the
+    end one trained on all texts. Each is fitted by a task of its own."""
+    folds = int(fold.max()) + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for left_out in (i for batch in batches for i in batch["id"].to_pylist()):
+            train = fold != left_out
+            own, number = train[rows], np.cumsum(train) - 1
+            model = fit_linear(number[rows[own]], columns[own].astype(np.int64), size, before[train], wanted[train])
+            yield pa.RecordBatch.from_pydict({"fold": [left_out], "weights": [model.weights], "earlier": [model.earlier], "bias": [model.bias]})
+
+    models = spark.range(0, folds + 1, 1, folds + 1).mapInArrow(run, "fold long, weights array<double>, earlier array<double>, bias double")
+    return [Linear(np.array(m["weights"]), np.array(m["earlier"]), m["bias"]) for m in sorted(models.collect(), key=lambda m: m["fold"])]
+
+
+def fit_chain(spark: SparkSession, chain: Chain, rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, folds: int = 4) -> Chain:
     """Train all models of ``chain``. A later model learns from predictions made
     for each text by models that have not seen it, as it will meet them later.
     The limit of each category is the one with the best F1 on such predictions."""
     fold = np.random.default_rng(7).permutation(len(labels)) % folds
     before = np.zeros((len(labels), 0))
     for wanted in labels.T.astype(bool):
-        unseen = np.zeros(len(labels))
-        for i in range(folds):
-            train, number = fold != i, np.cumsum(fold != i) - 1
-            own = train[rows]
-            model = fit_linear(number[rows[own]], columns[own], len(chain.known), before[train], wanted[train])
-            unseen[~train] = model.probabilities(rows, columns, before)[~train]
-        chain.models.append(fit_linear(rows, columns, len(chain.known), before, wanted))
+        *partial, full = fit_folds(spark, fold, rows, columns, len(chain.known), before, wanted)
+        unseen = np.choose(fold, [model.probabilities(rows, columns, before) for model in partial])
+        chain.models.append(full)
         order = np.argsort(-unseen, kind="stable")
         right = np.cumsum(wanted[order])
         best = int(np.argmax(2 * right / (np.arange(1, len(order) + 1) + max(1, wanted.sum()))))
@@ -127,8 +141,8 @@ def train(
 ) -> Chain:
     """A chain for ``categories`` (name: condition on ``labels``) in their order.
 
-    It learns from at most ``sample_rows`` labelled texts, taken in the order of
-    a hash of their id. The features that differ most between a category and the
+    It learns from at most ``sample_rows`` labelled texts of ``docs``, taken in the
+    order of a hash of their id; rows that repeat both id and text count once. The features that differ most between a category and the
     rest are kept, at most ``known_features``. Labels that are null are no
     evidence, and their rows are left out. Without labelled texts, the chain
     finds nothing in any text.
@@ -136,13 +150,17 @@ def train(
     spark, names = docs.sparkSession, list(categories)
     marked = labels.select(F.col(id_column).alias("id"), *[c.cast("int").alias(f"label_{i}") for i, c in enumerate(categories.values())])
     marked = marked.dropna().groupBy("id").agg(*[F.max(f"label_{i}").alias(f"label_{i}") for i in range(len(names))])
-    chosen = marked.orderBy(F.xxhash64("id"), "id").limit(sample_rows)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).where("text is not null")
-    sample = texts.join(chosen, "id").select("id", "text", F.array(*[f"label_{i}" for i in range(len(names))]).alias("labels"))
+    texts = texts.withColumn("copy", F.xxhash64("text"))
+    # Ids and hashes choose the sample, so that only its texts are moved. An id may have many texts.
+    chosen = texts.select("id", "copy").distinct().join(marked, "id").orderBy(F.xxhash64("id"), "id", "copy").limit(sample_rows)
+    chosen = materialize(chosen, new_path(spark, "toxicity-choice"))
+    sample = texts.join(chosen, ["id", "copy"]).select("id", "text", F.array(*[f"label_{i}" for i in range(len(names))]).alias("labels")).distinct()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 2 << 20):
-            hashes, owner = features(batch["text"].to_pylist())
+            found = [features(own) for own in in_parts(batch["text"].to_pylist())]
+            hashes, owner = (np.concatenate(x) for x in zip(*found, strict=True))
             ordered = hashes[np.argsort(owner, kind="stable")]
             ends = np.cumsum(np.bincount(owner, minlength=batch.num_rows))[:-1]
             lists = [np.unique(own).view(np.int64) for own in np.split(ordered, ends)]
@@ -170,7 +188,8 @@ def train(
 
     table = found.mapInArrow(keep, "labels array<int>, columns array<long>").orderBy("labels", "columns").toPandas()
     rows = np.repeat(np.arange(len(table)), table["columns"].map(len))
-    return fit_chain(chain, rows, np.concatenate(table["columns"].to_list()).astype(np.int64), np.stack(table["labels"].to_list()))
+    columns = np.concatenate(table["columns"].to_list()).astype(np.int32)
+    return fit_chain(spark, chain, rows.astype(np.int32), columns, np.stack(table["labels"].to_list()))
 
 
 def classify(docs: DataFrame, chain: Chain, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

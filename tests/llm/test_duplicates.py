@@ -1,5 +1,6 @@
 """Duplicate search against brute force."""
 
+import functools
 import random
 import re
 
@@ -10,6 +11,7 @@ import xxhash
 import corpus_pipeline
 from loglens.llm import exact, simhash, substrings
 from loglens.llm.components import components
+from loglens.llm.tokens import parts
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -46,6 +48,12 @@ def slow_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_fingerprints_of_long_texts(texts, monkeypatch):
+    monkeypatch.setattr(simhash, "parts", functools.partial(parts, most=40))
+    for text in texts[:40]:
+        assert simhash.fingerprint(text, 3) == slow_fingerprint(text)
+
+
 def slow_groups(prints, most):
     near = np.bitwise_count(prints[:, None] ^ prints) <= most
     root = np.arange(len(prints))

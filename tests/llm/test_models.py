@@ -1,12 +1,16 @@
 """Trained models by held-out accuracy, neighbour search by recall."""
 
+import functools
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.llm import language, neighbours, toxicity
+from loglens.llm import language, neighbours, tokens, toxicity
+
+TEXTS = ["", "One two", "éa  Straße 12x\tstrasse!", "a", "otherwise OTHER others", "- 7"]
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +61,50 @@ def test_toxicity_chain_on_unseen_texts(spark):
     assert {r["doc_id"] for r in clean.collect()} == {i for i, r in rows.items() if not r["rude"]}
 
 
+def test_subwords_against_slow_version():
+    runs, counts = [], []
+    for text in TEXTS:
+        padded = "".join(c if c.isalpha() else " " for c in f" {text.lower()} ")
+        own = [padded[i : i + n] for n in language.SIZES for i in range(len(padded) - n + 1)]
+        own = [r for r in own if r.strip() and " " not in r[1:-1]]
+        runs += own
+        counts.append(len(own))
+    buckets, found = language.subwords(TEXTS)
+    assert found.tolist() == counts
+    assert len({*zip(runs, buckets.tolist(), strict=True)}) == len({*runs})
+
+
+def test_word_features_against_slow_version():
+    words = [(i, w.encode()) for i, t in enumerate(TEXTS) for w in re.findall(r"[^\W\d_]+", t.lower())]
+    wanted = [(i, 0, w) for i, w in words] + [(i, n, w[:n]) for n in toxicity.STEMS for i, w in words if len(w) >= n]
+    hashes, owners = toxicity.features(TEXTS)
+    assert owners.tolist() == [i for i, _, _ in wanted]
+    kinds = [w[1:] for w in wanted]
+    assert len({*kinds}) == len({*hashes.tolist()}) == len({*zip(kinds, hashes.tolist(), strict=True)})
+
+
+def test_long_texts_are_judged_as_a_whole(monkeypatch):
+    choose = np.random.default_rng(3)
+    texts = [None, "", *(" ".join(choose.choice(["ba", "sch", "grumbol", "x1"], n)) for n in (3, 90, 400))]
+    model = language.Model(["a", "b"], choose.normal(size=(language.BUCKETS, 2)), np.zeros(2))
+    known = np.unique(toxicity.features(["grumbol sch"])[0])
+    chain = toxicity.Chain(["rude"], known, [toxicity.Linear(choose.normal(size=len(known)), np.zeros(0), 0.1)], [0.5])
+    whole = [*model.probabilities(texts), chain.probabilities(texts)]
+    monkeypatch.setattr(tokens, "parts", functools.partial(tokens.parts, most=50))
+    for one, other in zip(whole, [*model.probabilities(texts), chain.probabilities(texts)], strict=True):
+        assert np.allclose(one, other)
+
+
+def test_toxicity_sample_is_bounded_for_repeated_ids(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(toxicity, "fit_chain", lambda spark, chain, rows, columns, labels: learned.append(len(labels)) or chain)
+    docs = spark.createDataFrame([(1, f"word{chr(97 + i % 26)} {i}") for i in range(200)] + [(2, "same")] * 50, "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
+    for most in (40, 1000):
+        toxicity.train(docs, labels, {"toxic": F.col("toxic") == 1}, sample_rows=most)
+    assert learned == [40, 201]
+
+
 def test_toxicity_without_labels(spark, documents):
     docs = documents("a b", None)
     chain = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"), {"toxic": F.col("toxic") == 1})
