@@ -16,6 +16,7 @@ from loglens.operators.joins import clean_lookup
 from loglens.operators.parsing import classify_lines, parsed_records, raw_split, raw_typed
 from loglens.operators.staging import staged_records, staging_quarantine as _staging_quarantine
 from loglens.plans import approx as A
+from loglens.plans import clustered as C
 from loglens.plans import deliveries as D
 from loglens.plans import incremental as I
 from loglens.plans import packages as K
@@ -501,6 +502,11 @@ def install_sequences(spark: SparkSession, base: str) -> DataFrame:
     return K.install_sequences(records(spark, base), new_path(spark, "install_sequences"))
 
 
+def clustered_export(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed records written so that filters by date, package or country skip most files."""
+    return C.export_clustered(records(spark, base), new_path(spark, "clustered_export"), new_path(spark, "clustered_scratch"))
+
+
 def reach_cube(spark: SparkSession, base: str) -> DataFrame:
     """Estimated client-days per week, country and package, from stored sketches."""
     return A.reach_cube(A.store_reach(records(spark, base), new_path(spark, "reach")))
