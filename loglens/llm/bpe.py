@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.tokens import BLANK, PieceEncoder, ragged, read_vocabulary, slices
+from loglens.llm.tokens import BLANK, PieceEncoder, in_groups, ragged, read_vocabulary, slices
 
 # The split pattern of byte-level BPE vocabularies.
 WORDS = regex.compile(
@@ -51,43 +51,50 @@ class MergeTable:
         for token, i in self.added.items():
             self.contents[i] = token.encode()
 
-    def _ranks_of(self, symbols: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """The rank of each symbol's merge with its right neighbour."""
-        keys = symbols * self.base + np.append(symbols[1:], 0)
+    def _ranks_of(self, symbols: np.ndarray, last: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The rank of the merge with the right neighbour, for the symbols at ``places``."""
+        keys = symbols[places] * self.base + symbols[np.minimum(places + 1, len(symbols) - 1)]
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-        return np.where((self.pairs[at] == keys) & ~last, self.ranks[at], NO_MERGE)
+        return np.where((self.pairs[at] == keys) & ~last[places], self.ranks[at], NO_MERGE)
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, one after another, and the number for each.
 
         The symbols of all words lie in one array. Each round merges, in every
         word, the pair of the lowest rank wherever it occurs, from left to
-        right. Words without a pair left are finished and leave the array.
+        right. Words without a pair left are finished and leave the array. Only
+        merged symbols and their left neighbours are ranked again.
         """
         if not len(self.pairs):
             return self.symbols[np.frombuffer(b"".join(words), np.uint8)], np.array([len(w) for w in words], np.int64)
         symbols = self.symbols[np.frombuffer(b"".join(words), np.uint8)]
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        last = np.append(word[1:] != word[:-1], True)[: len(word)]
+        ranks = self._ranks_of(symbols, last, np.arange(len(symbols)))
         done_symbols, done_words = [], []
         while len(symbols):
-            last = np.append(word[1:] != word[:-1], True)
-            ranks = self._ranks_of(symbols, last)
             starts = np.flatnonzero(np.append(True, last[:-1]))
             sizes = np.diff(np.append(starts, len(word)))
             lowest = np.repeat(np.minimum.reduceat(ranks, starts), sizes)
             open_ = lowest != NO_MERGE
             done_symbols.append(symbols[~open_])
             done_words.append(word[~open_])
-            symbols, word, ranks, lowest = symbols[open_], word[open_], ranks[open_], lowest[open_]
+            symbols, word, last, ranks, lowest = (a[open_] for a in (symbols, word, last, ranks, lowest))
             # Of pairs that overlap, as in "aaa", every second one merges.
             merges = np.flatnonzero(ranks == lowest)
             index = np.arange(len(merges))
             begins = np.maximum.accumulate(np.where(np.diff(merges, prepend=-2) != 1, index, 0))
             merges = merges[(index - begins) % 2 == 0]
             symbols[merges] = self.merged[ranks[merges]]
+            last[merges] = last[merges + 1]
+            changed = np.zeros(len(symbols), bool)
+            changed[merges] = True
             keep = np.ones(len(symbols), bool)
             keep[merges + 1] = False
-            symbols, word = symbols[keep], word[keep]
+            symbols, word, last, ranks, changed = (a[keep] for a in (symbols, word, last, ranks, changed))
+            changed[:-1] |= changed[1:]
+            places = np.flatnonzero(changed)
+            ranks[places] = self._ranks_of(symbols, last, places)
         word = np.concatenate([np.zeros(0, np.int64), *done_words])
         order = np.argsort(word, kind="stable")
         ids = np.concatenate([np.zeros(0, np.int64), *done_symbols])[order]
@@ -104,23 +111,34 @@ class MergeEncoder(PieceEncoder):
         added = sorted(self._table.added, key=len, reverse=True)
         self._added = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
 
-    def _words(self, piece: str) -> list[str]:
-        if self._added is None or not self._added.search(piece):
-            return WORDS.findall(piece)
-        parts = self._added.split(piece)
-        return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else WORDS.findall(part))]
+    def _words(self, group: list[str]) -> list[str]:
+        """The words of all pieces of a group, in order."""
+        text = "".join(group)
+        if self._added is None or not self._added.search(text):
+            return WORDS.findall(text)
+        parts = [part for piece in group for part in enumerate(self._added.split(piece))]
+        return [w for i, part in parts for w in ([part] if i % 2 else WORDS.findall(part))]
 
     def learn(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
-        split = [self._words(p) for p in pieces]
-        added = self._table.added
-        words = list({w for p in split for w in p if w not in added})
-        ids, counts = self._table.encode_words([w.encode() for w in words])
-        ends = np.cumsum(counts) * 4
-        data = ids.astype("<u4").tobytes()
-        known = {w: data[e - 4 * n : e] for w, e, n in zip(words, ends.tolist(), counts.tolist(), strict=True)}
-        known.update((token, np.array([i], "<u4").tobytes()) for token, i in added.items())
-        for piece, own in zip(pieces, split, strict=True):
-            yield piece, b"".join([known[w] for w in own])
+        if not pieces:
+            return
+        groups = [*in_groups(pieces)]
+        words = [w for group in groups for w in self._words(group)]
+        number: dict[str, int] = {}
+        numbers = np.array([number.setdefault(w, len(number)) for w in words])
+        ids, counts = self._table.encode_words([w.encode() for w in number])
+        starts = np.cumsum(counts) - counts
+        for token, i in self._table.added.items():
+            if token in number:
+                starts[number[token]], counts[number[token]] = len(ids), 1
+                ids = np.append(ids, i)
+        lengths = counts[numbers]
+        data = ids[ragged(starts[numbers], lengths)].astype("<u4").tobytes()
+        # Words and pieces divide the same text, so each piece ends where a word does.
+        pieces = [p for group in groups for p in group]
+        final = np.searchsorted(np.cumsum([*map(len, words)]), np.cumsum([*map(len, pieces)]))
+        stops = (4 * np.cumsum(lengths)[final]).tolist()
+        yield from ((p, data[a:b]) for p, a, b in zip(pieces, [0, *stops[:-1]], stops, strict=True))
 
 
 class Decoder:

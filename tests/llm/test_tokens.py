@@ -33,6 +33,20 @@ def test_encoders_equal_the_library(vocabulary, encoder):
         assert own.encode(part) == wanted
 
 
+def test_only_merged_symbols_are_ranked_again(vocabulary, monkeypatch):
+    ranks_of, ranked = bpe.MergeTable._ranks_of, []
+
+    def watched(*args):
+        ranked.append(ranks_of(*args))
+        return ranked[-1]
+
+    monkeypatch.setattr(bpe.MergeTable, "_ranks_of", watched)
+    word = b"internationalization" * 20
+    bpe.MergeTable(read_vocabulary(vocabulary)).encode_words([word])
+    # Each merge takes a symbol away, and two are ranked again for it.
+    assert sum(map(len, ranked)) <= 3 * len(word)
+
+
 def test_encode_and_decode(documents, vocabulary):
     texts = [None, "", *odd_texts(200), "word " * 30_000]
     library = Tokenizer.from_file(vocabulary)
