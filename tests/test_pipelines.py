@@ -230,3 +230,14 @@ def test_validate_log_without_some_kind_of_line(spark, scratch, kept):
     assert done.result.count() + bad.count() == lines.count() == sum(done.counts.values())
     assert spark.read.parquet(done.paths["records"]).count() == done.result.count()
     assert bad.filter("value IS NULL").count() == 0
+
+
+def _record_files(folder):
+    return [f for _, _, files in os.walk(folder) for f in files if f.startswith("part-")]
+
+
+def test_copies_of_records_are_compressed(spark, scratch):
+    done = P.daily_report(parsed_records(_lines(spark)), f"{scratch}/daily")
+    for output in ("staging", "sorted"):
+        files = _record_files(done.paths[output])
+        assert files and all(f.endswith(".json.gz") for f in files)
