@@ -6,7 +6,8 @@ fails instead of silently mixing outputs), ``overwrite`` and ``append``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from loglens.schema import KIND_BLANK, KIND_HEADER, KIND_MALFORMED, KIND_VALID
 #: smaller. Such a file is read by one task, so files are kept small.
 PACKED = {"compression": "gzip", "maxRecordsPerFile": 1_000_000}
 
+#: Files that a task writes at once, one for each value of a partition column.
+OPEN_FILES = 8
+
 _MODES = ("errorifexists", "error", "overwrite", "append", "ignore")
 
 
@@ -57,6 +61,22 @@ def write_json(df: DataFrame, path: str, mode: str = "errorifexists", packed: bo
     df.write.mode(_check_mode(mode)).options(**(PACKED if packed else {})).json(path)
 
 
+@contextmanager
+def unsorted_partitions(spark: SparkSession) -> Iterator[None]:
+    """Write to few partition folders without sorting.
+
+    Spark sorts all rows of a task by the partition columns, to have one file
+    open at a time, and holds them in memory for that. Here a task keeps a file
+    open for each folder. Past ``OPEN_FILES`` folders it sorts the rest."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, max(int(before), OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a JSON Lines folder with a fixed schema; nothing is inferred."""
     return spark.read.schema(schema).json(path)
@@ -77,7 +97,8 @@ def write_by_kind(lines: DataFrame, path: str, fmt: str, mode: str = "errorifexi
     seen = Observation()
     counted = lines.observe(seen, *[F.count_if(F.col("kind") == k).alias(k) for k in (KIND_VALID, KIND_MALFORMED, KIND_HEADER, KIND_BLANK)])
     kept = counted.filter(F.col("kind").isin(KIND_VALID, KIND_MALFORMED))
-    kept.write.mode(_check_mode(mode)).partitionBy("kind").format(fmt).save(path)
+    with unsorted_partitions(lines.sparkSession):
+        kept.write.mode(_check_mode(mode)).partitionBy("kind").format(fmt).save(path)
     for kind in (KIND_VALID, KIND_MALFORMED):
         if not seen.get[kind]:
             lines.sparkSession.createDataFrame([], lines.drop("kind").schema).write.mode("append").format(fmt).save(kind_path(path, kind))

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -241,3 +242,18 @@ def test_copies_of_records_are_compressed(spark, scratch):
     for output in ("staging", "sorted"):
         files = _record_files(done.paths[output])
         assert files and all(f.endswith(".json.gz") for f in files)
+
+
+@pytest.mark.parametrize("job", ["daily_report_raw"])
+def test_lines_are_written_by_kind_without_sorting(spark, small, monkeypatch, job):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    partition_by, before, open_files = DataFrameWriter.partitionBy, spark.conf.get(name), []
+
+    def watched(writer, *columns):
+        open_files.append(int(writer._spark.conf.get(name)))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", watched)
+    getattr(jobs, job)(spark, small)
+    assert open_files and min(open_files) >= 4
+    assert spark.conf.get(name) == before
