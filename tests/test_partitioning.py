@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from loglens.operators.aggregates import output_partitions, sort_for_output
+from loglens.operators.aggregates import SORTED_ROWS, output_partitions, sort_for_output
 
 
 def test_output_partitions_follow_the_input(spark):
@@ -23,3 +23,8 @@ def test_sorted_partitions_hold_consecutive_ranges(spark):
     assert flat == sorted(flat)
     # The hot key is spread over several partitions instead of one.
     assert sum(1 for p in parts if any(k == 0 for k, _ in p)) > 1
+
+
+def test_sorts_of_compressed_input_follow_its_rows(spark):
+    out = sort_for_output(spark.range(0, 100, numPartitions=2), "id", rows=20 * SORTED_ROWS)
+    assert out.rdd.getNumPartitions() == 20
