@@ -210,7 +210,8 @@ def stage_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     lines = classified.filter(F.col("kind").isin(KIND_VALID, KIND_MALFORMED)).select(*RECORD_COLUMNS, *aside, "kind")
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").partitionBy("kind").json(f"{out_dir}/{BATCH}={batch_id}")
+        with sinks.unsorted_partitions(df.sparkSession):
+            df.write.mode("overwrite").options(**sinks.PACKED).partitionBy("kind").json(f"{out_dir}/{BATCH}={batch_id}")
 
     run_to_end(lines, write, checkpoint, "append")
     schema = T.StructType([*RECORD_SCHEMA.fields, T.StructField("kind", T.StringType())])
