@@ -98,7 +98,7 @@ def write_by_kind(lines: DataFrame, path: str, fmt: str, mode: str = "errorifexi
     counted = lines.observe(seen, *[F.count_if(F.col("kind") == k).alias(k) for k in (KIND_VALID, KIND_MALFORMED, KIND_HEADER, KIND_BLANK)])
     kept = counted.filter(F.col("kind").isin(KIND_VALID, KIND_MALFORMED))
     with unsorted_partitions(lines.sparkSession):
-        kept.write.mode(_check_mode(mode)).partitionBy("kind").format(fmt).save(path)
+        kept.write.mode(_check_mode(mode)).options(**(PACKED if fmt == "json" else {})).partitionBy("kind").format(fmt).save(path)
     for kind in (KIND_VALID, KIND_MALFORMED):
         if not seen.get[kind]:
             lines.sparkSession.createDataFrame([], lines.drop("kind").schema).write.mode("append").format(fmt).save(kind_path(path, kind))

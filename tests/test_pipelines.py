@@ -244,7 +244,7 @@ def test_copies_of_records_are_compressed(spark, scratch):
         assert files and all(f.endswith(".json.gz") for f in files)
 
 
-@pytest.mark.parametrize("job", ["log_validation", "log_table_load", "daily_report_raw", "streaming_log_staging"])
+@pytest.mark.parametrize("job", ["log_validation", "log_table_load", "log_staging", "daily_report_raw", "streaming_log_staging"])
 def test_lines_are_written_by_kind_without_sorting(spark, small, monkeypatch, job):
     name = "spark.sql.maxConcurrentOutputFileWriters"
     partition_by, before, open_files = DataFrameWriter.partitionBy, spark.conf.get(name), []
