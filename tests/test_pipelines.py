@@ -257,3 +257,8 @@ def test_lines_are_written_by_kind_without_sorting(spark, small, monkeypatch, jo
     getattr(jobs, job)(spark, small)
     assert open_files and min(open_files) >= 4
     assert spark.conf.get(name) == before
+
+
+def test_sorted_copy_is_compressed(spark, scratch):
+    files = _record_files(P.sorted_copy(parsed_records(_lines(spark)), f"{scratch}/copy").paths["sorted"])
+    assert files and all(f.endswith(".json.gz") for f in files)
