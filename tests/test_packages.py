@@ -188,4 +188,5 @@ def test_reach_of_any_selection(spark, small, scratch):
         for r in named.groupBy("week", *keys).agg(F.count_distinct(client).alias("days"), F.count("*").alias("n")).collect():
             row = r.asDict()
             truth[r.week, row.get("country"), row.get("package")] = (pytest.approx(r.days, rel=0.05), r.n)
+    log.unpersist()
     assert cube == truth
