@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from loglens.operators.aggregates import deal_out
 from loglens.operators.joins import clean_lookup
 from loglens.operators.parsing import classify_lines, parsed_records, raw_split, raw_typed
 from loglens.operators.staging import staged_records, staging_quarantine as _staging_quarantine
@@ -155,7 +156,7 @@ def country_totals_with_last_client(spark: SparkSession, base: str) -> DataFrame
 
 def duplicate_records(spark: SparkSession, base: str) -> DataFrame:
     """Records occurring more than once, with their copy count."""
-    return R.duplicate_records(records(spark, base))
+    return R.duplicate_records(parsed_records(deal_out(tables.log_lines(spark, base).select("line_id", "value"))))
 
 
 def late_lines(spark: SparkSession, base: str) -> DataFrame:

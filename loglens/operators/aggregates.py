@@ -85,6 +85,22 @@ def output_partitions(df: DataFrame) -> int:
     return max(df.rdd.getNumPartitions(), configured)
 
 
+#: Most rows that a task should group by whole records, on average.
+GROUPED_ROWS = 500_000
+
+
+def deal_out(rows: DataFrame) -> DataFrame:
+    """``rows``, as read from storage, in so many partitions that each has about
+    ``GROUPED_ROWS`` of them at most, to be grouped by whole records next.
+
+    Before the shuffle, a task holds every distinct record of its split, and a
+    split of a compressed table can have many millions. Rows are dealt by all
+    their columns, so only rows that are equal in each lie together. Tables with
+    small splits stay as they are. Counting a stored table reads no column."""
+    wanted = -(-rows.count() // GROUPED_ROWS)
+    return rows.repartition(wanted, *rows.columns) if wanted > rows.rdd.getNumPartitions() else rows
+
+
 #: Most rows that a task of a full sort gets on average, when their number is known.
 SORTED_ROWS = 500_000
 

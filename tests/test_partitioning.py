@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from loglens import jobs
+from loglens.operators import aggregates
 from loglens.operators.aggregates import SORTED_ROWS, output_partitions, sort_for_output
 
+from .helpers import same_rows
+
 
 def test_output_partitions_follow_the_input(spark):
     many = spark.range(0, 1000, numPartitions=40)
@@ -28,3 +33,22 @@ def test_sorted_partitions_hold_consecutive_ranges(spark):
 def test_sorts_of_compressed_input_follow_its_rows(spark):
     out = sort_for_output(spark.range(0, 100, numPartitions=2), "id", rows=20 * SORTED_ROWS)
     assert out.rdd.getNumPartitions() == 20
+
+
+def test_rows_are_dealt_out_before_whole_records_are_grouped(spark, monkeypatch):
+    monkeypatch.setattr(aggregates, "GROUPED_ROWS", 500)
+    # All rows have the same text, and are spread by their number.
+    dealt = aggregates.deal_out(spark.range(0, 10_000, numPartitions=2).withColumn("value", F.lit("x")))
+    sizes = dealt.rdd.glom().map(len).collect()
+    assert len(sizes) == 20 and sum(sizes) == 10_000 and max(sizes) < 1000
+    assert aggregates.deal_out(spark.range(0, 900, numPartitions=2)).rdd.getNumPartitions() == 2
+
+
+@pytest.mark.parametrize("name", ["duplicate_records"])
+def test_whole_records_are_grouped_in_small_tasks(spark, small, monkeypatch, name):
+    job = getattr(jobs, name)
+    expected = [tuple(r) for r in job(spark, small).collect()]
+    monkeypatch.setattr(aggregates, "GROUPED_ROWS", 100)
+    dealt = job(spark, small)
+    assert "REPARTITION_BY_NUM" in dealt._jdf.queryExecution().executedPlan().toString()
+    assert same_rows([tuple(r) for r in dealt.collect()], expected)
