@@ -297,13 +297,14 @@ def staged_daily_report(spark: SparkSession, base: str) -> DataFrame:
 def staged_daily_report_distinct(spark: SparkSession, base: str) -> DataFrame:
     """Per staged date text, with rerun copies counted once; unreadable
     values are set aside in a quarantine folder."""
-    return S.staged_daily_report_distinct(S.split_staging(tables.staging_lines(spark, base), new_path(spark, "staging_split")))
+    read = S.split_staging(tables.staging_lines(spark, base), new_path(spark, "staging_split"))
+    return S.staged_daily_report_distinct(deal_out(read.select("rec_id", *RAW_FIELDS)))
 
 
 def staging_dedup(spark: SparkSession, base: str) -> DataFrame:
     """The staging folder compacted to one copy per record."""
     out = new_path(spark, "staging_dedup")
-    return S.compact_staging(staged(spark, base), out)
+    return S.compact_staging(staged_records(deal_out(tables.staging_lines(spark, base).select("rec_id", "value"))), out)
 
 
 def staging_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -464,8 +465,9 @@ def package_associations(spark: SparkSession, base: str) -> DataFrame:
 
 def staging_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Per date, what the staging folder lacks of the log or holds too often."""
-    logged = raw_typed(raw_split(tables.log_lines(spark, base))).filter("size_ok")
-    return U.staging_reconciliation(logged, staged(spark, base))
+    logged = raw_typed(raw_split(deal_out(tables.log_lines(spark, base).select("line_id", "value")))).filter("size_ok")
+    values = deal_out(tables.staging_lines(spark, base).select("rec_id", "value"))
+    return U.staging_reconciliation(logged, staged_records(values))
 
 
 def outdated_downloads(spark: SparkSession, base: str) -> DataFrame:

@@ -44,7 +44,7 @@ def test_rows_are_dealt_out_before_whole_records_are_grouped(spark, monkeypatch)
     assert aggregates.deal_out(spark.range(0, 900, numPartitions=2)).rdd.getNumPartitions() == 2
 
 
-@pytest.mark.parametrize("name", ["duplicate_records"])
+@pytest.mark.parametrize("name", ["duplicate_records", "staging_reconciliation", "staged_daily_report_distinct"])
 def test_whole_records_are_grouped_in_small_tasks(spark, small, monkeypatch, name):
     job = getattr(jobs, name)
     expected = [tuple(r) for r in job(spark, small).collect()]
