@@ -90,9 +90,10 @@ def read_upserts(spark: SparkSession, out_dir: str, keys: Sequence[str], schema:
     """Current rows of an upsert folder: per key, the newest micro-batch's row.
 
     ``schema`` is the row schema without the batch id. Keys may be null; a
-    null key is its own group.
+    null key is its own group. A micro-batch has one row per key, so no key is
+    frequent: rows are shuffled first, and no task has to sort a whole split.
     """
-    rows = _read_batches(spark, out_dir, schema, "parquet")
+    rows = _read_batches(spark, out_dir, schema, "parquet").repartition(*keys)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return latest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
@@ -185,6 +186,9 @@ def distinct_downloads(stream: DataFrame, out_dir: str, checkpoint: str) -> Data
     Kept as a streaming aggregate (state: one row per distinct record). A copy
     in a later micro-batch has a later time than the first, and is not written
     again; a restart resumes from the checkpointed state.
+
+    A task holds the distinct records among its lines, so lines are first dealt
+    over as many tasks as keep the state.
     """
 
     def build(records: DataFrame) -> DataFrame:
@@ -192,7 +196,8 @@ def distinct_downloads(stream: DataFrame, out_dir: str, checkpoint: str) -> Data
         seen = timed.groupBy(*FIELDS).agg(F.min("line_id").alias("line_id"), F.min("_time").alias("_first"), F.max("_time").alias("_last"))
         return seen.filter("_first = _last").drop("_first", "_last")
 
-    rows = _aggregate_job(stream, out_dir, checkpoint, list(FIELDS), build)
+    dealt = stream.select("line_id", "value").repartition("line_id", "value")
+    rows = _aggregate_job(dealt, out_dir, checkpoint, list(FIELDS), build)
     return rows.select(*RECORD_COLUMNS)
 
 

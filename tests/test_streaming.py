@@ -87,6 +87,22 @@ def test_distinct_records_are_written_once(spark, scratch):
     assert spark.read.parquet(f"{scratch}/d").count() == 1
 
 
+def test_distinct_records_are_grouped_in_small_tasks(spark, small, scratch, monkeypatch):
+    lines = tables.log_lines(spark, small)
+    _land(spark, lines, f"{scratch}/l", _files(lines)[:2])
+    plans, run = [], ST.run_to_end
+
+    def noted(stream, *how):
+        plans.append(stream._jdf.queryExecution().analyzed().toString())
+        run(stream, *how)
+
+    monkeypatch.setattr(ST, "run_to_end", noted)
+    distinct = ST.distinct_downloads(_stream(spark, f"{scratch}/l"), f"{scratch}/d", f"{scratch}/c")
+    # Lines are dealt before they are grouped, and written rows before they are sorted.
+    assert "RepartitionByExpression [line_id" in plans[0]
+    assert "REPARTITION_BY_COL" in distinct._jdf.queryExecution().executedPlan().toString()
+
+
 # Made-up lines with event times chosen to move the watermark.
 def _timed(day_time_size):
     return [
