@@ -8,27 +8,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.tokens import BLANK, PieceEncoder, in_groups, ragged, read_vocabulary, slices
+from loglens.llm.tokens import PieceEncoder, byte_alphabet, ragged, read_vocabulary, slices
 
-# The split pattern of byte-level BPE vocabularies.
-WORDS = regex.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{BLANK}\p{{L}}\p{{N}}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+"
-)
 NO_MERGE = np.iinfo(np.int64).max
 
 
-def byte_alphabet() -> list[str]:
-    """The character that stands for each byte in a vocabulary: printable
-    Latin-1 characters stand for themselves, the others for 256, 257, ..."""
-    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return [chr(b if b in own else next(others)) for b in range(256)]
-
-
 class MergeTable:
     """The merges of a vocabulary, for many words at a time."""
 
@@ -106,39 +93,11 @@ class MergeEncoder(PieceEncoder):
     default, as a task that also decodes has two Python workers to hold."""
 
     def __init__(self, vocabulary: str, capacity: int = 150_000):
-        super().__init__(capacity)
+        super().__init__(vocabulary, capacity)
         self._table = MergeTable(vocabulary)
-        added = sorted(self._table.added, key=len, reverse=True)
-        self._added = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
-
-    def _words(self, group: list[str]) -> list[str]:
-        """The words of all pieces of a group, in order."""
-        text = "".join(group)
-        if self._added is None or not self._added.search(text):
-            return WORDS.findall(text)
-        parts = [part for piece in group for part in enumerate(self._added.split(piece))]
-        return [w for i, part in parts for w in ([part] if i % 2 else WORDS.findall(part))]
-
-    def learn(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
-        if not pieces:
-            return
-        groups = [*in_groups(pieces)]
-        words = [w for group in groups for w in self._words(group)]
-        number: dict[str, int] = {}
-        numbers = np.array([number.setdefault(w, len(number)) for w in words])
-        ids, counts = self._table.encode_words([w.encode() for w in number])
-        starts = np.cumsum(counts) - counts
-        for token, i in self._table.added.items():
-            if token in number:
-                starts[number[token]], counts[number[token]] = len(ids), 1
-                ids = np.append(ids, i)
-        lengths = counts[numbers]
-        data = ids[ragged(starts[numbers], lengths)].astype("<u4").tobytes()
-        # Words and pieces divide the same text, so each piece ends where a word does.
-        pieces = [p for group in groups for p in group]
-        final = np.searchsorted(np.cumsum([*map(len, words)]), np.cumsum([*map(len, pieces)]))
-        stops = (4 * np.cumsum(lengths)[final]).tolist()
-        yield from ((p, data[a:b]) for p, a, b in zip(pieces, [0, *stops[:-1]], stops, strict=True))
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return self._table.encode_words([w.encode() for w in words])
 
 
 class Decoder:

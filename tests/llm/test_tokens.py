@@ -33,6 +33,23 @@ def test_encoders_equal_the_library(vocabulary, encoder):
         assert own.encode(part) == wanted
 
 
+@pytest.mark.parametrize("encoder", [LibraryEncoder, bpe.MergeEncoder])
+def test_words_are_learned_without_the_signs_after_them(vocabulary, encoder, monkeypatch):
+    learn, learned = encoder.learn, []
+
+    def watched(self, pieces):
+        learned.extend(pieces)
+        return learn(self, pieces)
+
+    monkeypatch.setattr(encoder, "learn", watched)
+    words, signs = ["these", "words", "come", "again", "and", "again2"], [",", ".", "!", "?", ";", ")", "..."]
+    text = "".join(f" {word}{sign}" for word in words for sign in signs)
+    own = encoder(read_vocabulary(vocabulary)).encode([text])
+    assert own == [np.array(Tokenizer.from_file(vocabulary).encode(text).ids, "<u4").tobytes()]
+    # "again2" adds its digit.
+    assert len(learned) <= len(words) + len(signs) + 1
+
+
 def test_only_merged_symbols_are_ranked_again(vocabulary, monkeypatch):
     ranks_of, ranked = bpe.MergeTable._ranks_of, []
 
