@@ -168,7 +168,7 @@ def write_tokens(
             path = write_file(folder, f"tokens-{part:06d}-{number:04d}", ".wvlt", data)
             return pa.RecordBatch.from_pylist([{"path": path, "part": part, "number": number, "documents": len(doc_ids), "tokens": len(ids)}])
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 22):
             for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()), strict=True):
                 doc_ids.append(doc)
                 tokens.append(ids + end)

@@ -50,6 +50,24 @@ def test_words_are_learned_without_the_signs_after_them(vocabulary, encoder, mon
     assert len(learned) <= len(words) + len(signs) + 1
 
 
+def test_repeated_words_are_looked_up_once(vocabulary):
+    class Counted(dict):
+        looked_up = 0
+
+        def get(self, key):
+            self.looked_up += 1
+            return super().get(key)
+
+        def __getitem__(self, key):
+            self.looked_up += 1
+            return super().__getitem__(key)
+
+    encoder, text = LibraryEncoder(read_vocabulary(vocabulary)), "the same words " * 1000
+    encoder._known = Counted()
+    assert encoder.encode([text]) == [np.array(Tokenizer.from_file(vocabulary).encode(text).ids, "<u4").tobytes()]
+    assert encoder._known.looked_up < 20
+
+
 def test_only_merged_symbols_are_ranked_again(vocabulary, monkeypatch):
     ranks_of, ranked = bpe.MergeTable._ranks_of, []
 
